@@ -7,12 +7,17 @@ that publish tables write them first and return a summary read back from storage
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import jobs
 from tillroll.plans import (audits, calendar, customers, explore, products, stores,
                             suppliers)
 from tillroll.plans.star import Star
 from tillroll.schema import FACT_COLUMNS
+from tillroll.session import output_root
+from tillroll.sources import landing
 from tillroll.sources import staging as staging_source
 
 
@@ -294,3 +299,95 @@ def explore_top_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 def explore_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return explore.rating_stats(staging(spark, folder))
+
+
+# ---------------------------------------------------------------- landed CSV exports
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_source.read_table(spark, folder, "landing_lines")
+
+
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return staging_source.read_table(spark, folder, "landing_files")
+
+
+def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_scan_typed(landing_lines(spark, folder))
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_scan_inferred(landing_lines(spark, folder))
+
+
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.quarantine(landing.classified_records(landing_lines(spark, folder)))
+
+
+def landing_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.manifest_check(landing_files(spark, folder), landing_lines(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs
+def _job_folder(spark: SparkSession, folder: str, job: str) -> str:
+    """Output folder of a job run on the tables of ``folder``."""
+    tag = posixpath.basename(posixpath.normpath(folder)) or "data"
+    return posixpath.join(output_root(spark), tag, job)
+
+
+def job_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+    result = jobs.ingest_landed(spark, landing_lines(spark, folder),
+                                _job_folder(spark, folder, "ingest"))
+    return result.per_file
+
+
+def job_build_star(spark: SparkSession, folder: str) -> DataFrame:
+    _, counts = jobs.build_star(staging(spark, folder),
+                                _job_folder(spark, folder, "star"))
+    return counts
+
+
+def _persisted_star(spark: SparkSession, folder: str) -> Star:
+    built, _ = jobs.build_star(staging(spark, folder), _job_folder(spark, folder, "star"))
+    return built
+
+
+def job_publish_columnar(spark: SparkSession, folder: str) -> DataFrame:
+    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
+    return jobs.publish_columnar(_persisted_star(spark, folder), targets.columnar)
+
+
+def job_publish_wide_column(spark: SparkSession, folder: str) -> DataFrame:
+    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
+    return jobs.publish_wide_column(_persisted_star(spark, folder), targets.wide_column)
+
+
+def job_publish_documents(spark: SparkSession, folder: str) -> DataFrame:
+    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
+    return jobs.publish_documents(_persisted_star(spark, folder), targets.document)
+
+
+def job_publish_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
+    return jobs.publish_graph_nodes(_persisted_star(spark, folder), targets.graph)
+
+
+def job_publish_key_value(spark: SparkSession, folder: str) -> DataFrame:
+    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
+    return jobs.publish_key_value(_persisted_star(spark, folder), targets.key_value)
+
+
+def job_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    root = _job_folder(spark, folder, "full_refresh")
+    return jobs.full_refresh(staging(spark, folder), posixpath.join(root, "star"),
+                             jobs.Targets.files_under(posixpath.join(root, "published")))
+
+
+def report_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_report_files(_persisted_star(spark, folder),
+                                    _job_folder(spark, folder, "report_files"))
+
+
+def staging_replace_redelivered(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.replace_redelivered(
+        spark, staging(spark, folder), landing_lines(spark, folder),
+        landing_files(spark, folder),
+        posixpath.join(_job_folder(spark, folder, "merged_staging"), "sale_records.parquet"))

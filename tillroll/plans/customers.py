@@ -97,10 +97,10 @@ def rfm_segments(staging: DataFrame) -> DataFrame:
     single task holds all customers.
     """
     features = _customer_features(staging)
-    latest = staging.select(F.max(parse_mdy("sale_date")).alias("as_of"))
-    scored = features.crossJoin(F.broadcast(latest)).select(
+    as_of = staging.select(F.max(parse_mdy("sale_date"))).scalar()
+    scored = features.select(
         "customer_id", "last_sale_date",
-        F.datediff("as_of", "last_sale_date").cast("int").alias("recency_days"),
+        F.datediff(as_of, "last_sale_date").cast("int").alias("recency_days"),
         "frequency", "monetary")
     for measure, descending, out in (("recency_days", True, "r_score"),
                                      ("frequency", False, "f_score"),
