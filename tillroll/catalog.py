@@ -17,8 +17,11 @@ from tillroll.plans import (audits, calendar, customers, explore, products, stor
 from tillroll.plans.star import Star
 from tillroll.schema import FACT_COLUMNS
 from tillroll.session import output_root
+from tillroll.sinks.databases import kv_encode as kv_encode_rows
 from tillroll.sources import landing
 from tillroll.sources import staging as staging_source
+from tillroll.streaming import landing as landing_stream
+from tillroll.streaming import revenue as revenue_stream
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,3 +394,41 @@ def staging_replace_redelivered(spark: SparkSession, folder: str) -> DataFrame:
         spark, staging(spark, folder), landing_lines(spark, folder),
         landing_files(spark, folder),
         posixpath.join(_job_folder(spark, folder, "merged_staging"), "sale_records.parquet"))
+
+
+def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ingest_in_order(spark, landing_files(spark, folder), landing_lines(spark, folder),
+                                _job_folder(spark, folder, "ordered_ingest"))
+
+
+# ---------------------------------------------------------------- streams
+def _stream_source(folder: str, name: str) -> str:
+    """A glob naming exactly the table ``<name>.parquet``: file stream sources take
+    folders or globs, and a one-item glob also matches a table kept as a folder."""
+    return posixpath.join(folder, "{" + f"{name}.parquet" + "}")
+
+
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    root = _job_folder(spark, folder, "stream_ingest")
+    sink = posixpath.join(root, "staging")
+    query = landing_stream.start_landing_ingest(
+        landing_stream.manifest_stream(spark, _stream_source(folder, "landing_files")),
+        landing_lines(spark, folder), sink, posixpath.join(root, "checkpoint"))
+    query.awaitTermination()
+    return landing_stream.read_ingested(spark, sink)
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    root = _job_folder(spark, folder, "stream_monthly_revenue")
+    sink = posixpath.join(root, "updates")
+    schema = staging_source.read_table(spark, folder, "sale_records").schema
+    records = revenue_stream.records_stream(spark, _stream_source(folder, "sale_records"), schema)
+    query = revenue_stream.start_monthly_revenue(records, sink, posixpath.join(root, "checkpoint"))
+    query.awaitTermination()
+    return revenue_stream.read_monthly_revenue(spark, sink)
+
+
+# ---------------------------------------------------------------- record encoding
+def kv_encode(spark: SparkSession, folder: str) -> DataFrame:
+    return kv_encode_rows(stores.store_revenue(star(spark, folder)), "store_performance",
+                          ["store_id"])

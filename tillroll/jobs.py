@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
@@ -22,6 +23,7 @@ from tillroll.sinks.databases import (document_sink, duplicate_key_rows, graph_n
 from tillroll.sinks.targets import Target, file_target, read_back, write
 from tillroll.sources import landing
 from tillroll.sources.staging import STAR_TABLES, table_path
+from tillroll.streaming.landing import landed_batch
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -282,3 +284,74 @@ def replace_redelivered(spark: SparkSession, staging: DataFrame, lines: DataFram
     merge_redelivered(staging, lines, manifest).write.mode("overwrite").parquet(target_path)
     return merge_summary(spark.read.parquet(target_path))
 
+
+
+# ---------------------------------------------------------------- resumable ingest
+LOG_SCHEMA = ("file_name string, landed_at timestamp, loaded_rows bigint, has_lines boolean, "
+              "commit_no int")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def committed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The durable record of committed files: one row per file, with its commit number."""
+    return _read_or_empty(spark, posixpath.join(root, "committed_files"), LOG_SCHEMA)
+
+
+def committed_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows of committed loads only; a load folder without a commit is not read."""
+    try:
+        data = spark.read.parquet(posixpath.join(root, "staging"))
+    except AnalysisException:
+        return spark.createDataFrame([], "source_file string")
+    done = committed_files(spark, root).select(F.col("commit_no").alias("load_no")).distinct()
+    return data.join(done, "load_no", "left_semi").drop("load_no")
+
+
+def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
+                    files_per_commit: int = 64, max_commits: int | None = None) -> DataFrame:
+    """Load landed files in (landed_at, file_name) order, a group of files per commit.
+
+    Each commit writes the group's typed records to ``staging/load_no=<n>`` and then,
+    last, the group's entries to ``committed_files/commit_no=<n>``.  A run that stops
+    between the two leaves a load folder no commit names: readers skip it, and the
+    next run, which starts with the first file not yet committed, rewrites that same
+    folder.  Files are never loaded twice or skipped.  Only the group's file names
+    (at most ``files_per_commit``) reach the driver; their lines are selected with a
+    filter the Parquet scan can push down.  ``max_commits`` stops a run early.
+
+    Returns the committed files that have lines: (file_name, landed_at, loaded_rows).
+    """
+    done = 0
+    while max_commits is None or done < max_commits:
+        log = committed_files(spark, root)
+        commit_no = (log.agg(F.max("commit_no")).first()[0] or 0) + 1
+        group = (manifest.select("file_name", "landed_at")
+                 .join(log.select("file_name"), "file_name", "left_anti")
+                 .orderBy("landed_at", "file_name").limit(files_per_commit).collect())
+        if not group:
+            break
+        names = [r["file_name"] for r in group]
+        files = spark.createDataFrame([(r["file_name"], r["landed_at"]) for r in group],
+                                      "file_name string, landed_at timestamp")
+        group_lines = lines.where(F.col("file_name").isin(names))
+        load_path = posixpath.join(root, "staging", f"load_no={commit_no}")
+        landed_batch(files, group_lines).write.mode("overwrite").parquet(load_path)
+        loaded = spark.read.parquet(load_path).groupBy(
+            F.col("source_file").alias("file_name")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
+        present = group_lines.select("file_name").distinct().withColumn("has_lines", F.lit(True))
+        entries = (files.join(present, "file_name", "left").join(loaded, "file_name", "left")
+                   .select("file_name", "landed_at",
+                           F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+                           F.coalesce("has_lines", F.lit(False)).alias("has_lines")))
+        entries.coalesce(1).write.mode("overwrite").parquet(
+            posixpath.join(root, "committed_files", f"commit_no={commit_no}"))
+        done += 1
+    return committed_files(spark, root).where("has_lines").select(
+        "file_name", "landed_at", "loaded_rows")
