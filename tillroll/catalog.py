@@ -159,6 +159,10 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_segments(staging(spark, folder))
 
 
+def customer_segments_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments(staging(spark, folder))
+
+
 # ---------------------------------------------------------------- time
 def report_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.monthly_trends(star(spark, folder))
@@ -192,6 +196,10 @@ def revenue_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.revenue_period_comparison(star(spark, folder), "year")
 
 
+def sales_forecast_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.sales_forecast(star(spark, folder))
+
+
 # ---------------------------------------------------------------- stores
 def report_top_stores(spark: SparkSession, folder: str) -> DataFrame:
     return stores.top_stores(star(spark, folder))

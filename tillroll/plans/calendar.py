@@ -7,7 +7,7 @@ gap-filled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mean, money_sum
@@ -82,6 +82,69 @@ def revenue_period_comparison(star: Star, grain: str = "month", offset: int = 1)
     ).orderBy("period_start")
 
 
+# ---------------------------------------------------------------- forecast
+def monthly_revenue_history(star: Star) -> DataFrame:
+    """Revenue per calendar month (first day of the month), months with sales only."""
+    return star.time_sales().groupBy(F.trunc("sale_date", "MM").alias("period_start")).agg(
+        money_sum("sale_total_price").alias("revenue"))
+
+
+def _season_features(period: Column, origin: Column) -> list[Column]:
+    """Months since ``origin`` (the trend) and one 0/1 column per calendar month but
+    January (the seasonal shape, November and December included)."""
+    t = F.months_between(period, origin).cast("double").alias("__t")
+    month = F.month(period)
+    return [t, *[(month == m).cast("double").alias(f"__m{m}") for m in range(2, 13)]]
+
+
+def forecast_monthly_revenue(history: DataFrame, horizon: int = 12) -> DataFrame:
+    """Least-squares trend plus month-of-year seasonality, projected ``horizon`` months.
+
+    ``history`` holds ``period_start`` (first day of a month) and ``revenue``.  The
+    model is revenue = a + b t + s(month): a straight trend in months and one offset
+    per calendar month, which is how the November and December peaks enter.  Spark ML
+    fits it; the history has one row per month, so it is small whatever the data size.
+    A month inside the history without a row counts as zero revenue.  The months to
+    forecast follow the newest month of the history.  Returns
+    ``period_start``, ``year``, ``month``, ``forecast_revenue``, ``trend`` and
+    ``seasonal`` (the forecast is their sum).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    origin = history.select(F.min("period_start")).scalar()
+    last = history.select(F.max("period_start")).scalar()
+    names = ["__t", *[f"__m{m}" for m in range(2, 13)]]
+    calendar = history.limit(1).select(F.explode(F.sequence(
+        origin, last, F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
+    history = calendar.join(history, "period_start", "left").select(
+        "period_start", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+    train = history.select(*_season_features(F.col("period_start"), origin),
+                           F.col("revenue").cast("double").alias("__y"))
+    assembler = VectorAssembler(inputCols=names, outputCol="__x")
+    model = LinearRegression(featuresCol="__x", labelCol="__y", regParam=0.0,
+                             solver="normal").fit(assembler.transform(train))
+    coef = [float(c) for c in model.coefficients]
+    future = history.limit(1).select(
+        F.explode(F.sequence(F.add_months(last, 1), F.add_months(last, horizon),
+                             F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
+    feats = future.select("period_start", *_season_features(F.col("period_start"), origin))
+    trend = F.lit(float(model.intercept)) + F.lit(coef[0]) * F.col("__t")
+    seasonal = F.lit(0.0)
+    for weight, name in zip(coef[1:], names[1:]):
+        seasonal = seasonal + F.lit(weight) * F.col(name)
+    return feats.select(
+        "period_start", F.year("period_start").alias("year"),
+        F.month("period_start").alias("month"),
+        (trend + seasonal).alias("forecast_revenue"), trend.alias("trend"),
+        seasonal.alias("seasonal")).orderBy("period_start")
+
+
+def sales_forecast(star: Star, horizon: int = 12) -> DataFrame:
+    """Forecast of monthly revenue for the ``horizon`` months after the last sale month."""
+    return forecast_monthly_revenue(monthly_revenue_history(star), horizon)
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 _DATED = f"""
 (SELECT {sql_date('sale_date')} AS d, sale_total_price FROM sale_records)

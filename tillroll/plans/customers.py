@@ -14,6 +14,7 @@ from tillroll.functions.measures import mean, money_sum
 from tillroll.operators.numbering import number_rows
 from tillroll.plans.common import desc_then_keys, sql_date, sql_mean, sql_money, top_k, with_rank
 from tillroll.plans.star import Star
+from tillroll.session import ensure_checkpoint_dir
 
 NAME_KEYS = ["customer_id", "customer_first_name", "customer_last_name"]
 FULL_KEYS = NAME_KEYS + ["customer_country"]
@@ -119,6 +120,65 @@ def rfm_segments(staging: DataFrame) -> DataFrame:
                          "monetary", "r_score", "f_score", "m_score")
 
 
+# ---------------------------------------------------------------- learned segments
+SEGMENT_FEATURES = ["log_spend", "log_purchases", "avg_order_value", "recency_days"]
+
+
+def customer_features(staging: DataFrame) -> DataFrame:
+    """Per customer id: spend, purchases, mean sale, recency, and the model inputs.
+
+    Spend and purchase counts are heavily skewed, so the model sees their logarithms.
+    Recency is counted from the newest valid sale date in the data; a customer
+    without any valid date, or without any amount, gets NULL features that the model
+    fills with the column median.
+    """
+    features = _customer_features(staging)
+    as_of = staging.select(F.max(parse_mdy("sale_date"))).scalar()
+    return features.select(
+        "customer_id", F.col("monetary").alias("total_spent"),
+        F.col("frequency").alias("purchase_count"), "avg_order_value",
+        F.datediff(F.lit(as_of), "last_sale_date").cast("double").alias("recency_days"),
+        F.log1p(F.col("monetary").cast("double")).alias("log_spend"),
+        F.log1p(F.col("frequency").cast("double")).alias("log_purchases"))
+
+
+def customer_segments(staging: DataFrame, k: int = 4, seed: int = 7,
+                      max_iter: int = 40) -> DataFrame:
+    """Cluster customers into ``k`` segments with k-means on standardized features.
+
+    Spark ML runs the whole fit distributed: median imputation, standard scaling and
+    k-means (k-means|| initialisation, fixed ``seed``).  Returns one row per customer
+    with its features, its ``segment`` (0..k-1) and the squared distance to the
+    segment's centre in the scaled space.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    ensure_checkpoint_dir(staging.sparkSession)
+    # The fit passes over the features several times (median, scaling, each k-means
+    # iteration); a reliable checkpoint computes them once and survives executor loss.
+    features = customer_features(staging).checkpoint(eager=True)
+    filled = [f"__{c}" for c in SEGMENT_FEATURES]
+    pipeline = Pipeline(stages=[
+        Imputer(inputCols=SEGMENT_FEATURES, outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=filled, outputCol="__raw"),
+        StandardScaler(inputCol="__raw", outputCol="__x", withMean=True, withStd=True),
+        KMeans(featuresCol="__x", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
+    ])
+    model = pipeline.fit(features)
+    centres = model.stages[-1].clusterCenters()
+    scored = model.transform(features)
+    centre = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    x = vector_to_array(F.col("__x"))
+    diff = F.zip_with(x, F.element_at(centre, F.col("segment") + 1), lambda a, b: (a - b) * (a - b))
+    return scored.select(
+        "customer_id", "total_spent", "purchase_count", "avg_order_value", "recency_days",
+        F.col("segment").cast("int"),
+        F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v).alias("distance_sq"))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 _CUSTOMER_ROWS = "FROM sale_records WHERE sale_customer_id IS NOT NULL"
 
