@@ -95,9 +95,11 @@ def rfm_segments(staging: DataFrame) -> DataFrame:
 
     Each measure orders the customers (NULL first, ties by id) and position i of n gives
     ``1 + floor(5 (i-1) / n)``.  Positions come from the distributed numbering, so no
-    single task holds all customers.
+    single task holds all customers.  The per-customer features are checkpointed once,
+    so the three numberings read that table rather than the sales again.
     """
-    features = _customer_features(staging)
+    ensure_checkpoint_dir(staging.sparkSession)
+    features = _customer_features(staging).checkpoint(eager=True)
     as_of = staging.select(F.max(parse_mdy("sale_date"))).scalar()
     scored = features.select(
         "customer_id", "last_sale_date",
