@@ -29,14 +29,26 @@ class SizedTable:
         return limit > 0 and self.bytes <= limit
 
 
-def measure(df: DataFrame) -> SizedTable:
-    """Count a (small, already materialized) table and estimate its bytes in one pass."""
-    width = None
+def row_bytes(df: DataFrame) -> Column:
+    """Upper estimate of a row's bytes: string lengths, array contents, 8 bytes per value."""
+    width = F.lit(0)
     for field in df.schema.fields:
-        part = (F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
-                if field.dataType.simpleString() == "string" else F.lit(8))
-        width = part if width is None else width + part
-    row = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).collect()[0]
+        kind = field.dataType.simpleString()
+        col = F.col(field.name)
+        if kind == "string":
+            part = F.coalesce(F.octet_length(col), F.lit(0)) + 8
+        elif kind.startswith("array<"):
+            text = F.array_join(col.cast("array<string>"), "")
+            part = F.coalesce(F.octet_length(text) + F.size(col) * 8, F.lit(0)) + 8
+        else:
+            part = F.lit(8)
+        width = width + part
+    return width.cast("long")
+
+
+def measure(df: DataFrame) -> SizedTable:
+    """Count a small table and estimate its bytes in one pass."""
+    row = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df))).collect()[0]
     return SizedTable(df, int(row[0] or 0), int(row[1] or 0))
 
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import row_bytes
 from tillroll.session import ensure_checkpoint_dir
 
 _PID = "__numbering_part"
@@ -44,7 +45,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
     # Reliable checkpoint: fixes the range bounds and survives executor loss.
     ranged = ranged.checkpoint(eager=True)
 
-    width = _row_width(df)
+    width = row_bytes(df)
     positioned = ranged.select(
         "*",
         F.spark_partition_id().alias(_PID),
@@ -64,17 +65,3 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
                 .withColumn(id_col, (F.col("__numbering_offset") + F.col(_POS) + 1).cast("int"))
                 .drop(_PID, _POS, "__numbering_offset"))
     return numbered, rows, nbytes
-
-
-def _row_width(df: DataFrame) -> Column:
-    """Upper estimate of a row's bytes: string lengths plus 8 bytes per other column."""
-    parts = []
-    for field in df.schema.fields:
-        if field.dataType.simpleString() == "string":
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8)
-        else:
-            parts.append(F.lit(8))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total.cast("long")

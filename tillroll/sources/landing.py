@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_mdy
+from tillroll.operators.joins import join_sized, measure
 from tillroll.operators.running import DEFAULT_CHUNK, chunk_of, chunked_running
 from tillroll.schema import DATE_COLUMNS, EXPORT_COLUMNS, EXPORT_FIELDS
+from tillroll.session import ensure_checkpoint_dir
 
 BOM = "\ufeff"
 BLANK_PATTERN = r"^[\s\x{FEFF}]*$"
@@ -49,6 +51,12 @@ def csv_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
     Returns (file_name, line_no of the record's first line, n_lines, text), with the
     header record (line 1) included and the lines of a record joined by line feeds.
+
+    A line that starts and ends outside quotes is a whole record by itself, which is
+    what nearly every line is; such lines are passed through as they are.  The lines
+    with their quote parity are checkpointed once, so the record-start scan and the
+    grouping shuffle run only over the lines of records that span several lines, and
+    the parity is not computed again for each of them.
     """
     base = lines.select("file_name", "line_no", "line").withColumns({
         "__quotes": F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))),
@@ -58,15 +66,25 @@ def csv_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
                              agg="sum", inclusive=False, chunk=chunk)
     in_quotes = (F.col("__quotes_before") % 2) == 1
     blank = F.col("line").rlike(BLANK_PATTERN)
-    kept = parity.where(in_quotes | ~blank).withColumn(
-        "__start", F.when(~in_quotes, F.col("line_no")))
-    owned = chunked_running(kept, ["file_name"], "line_no", "__start", "__record",
-                            agg="max", inclusive=True, chunk=chunk)
-    return owned.where(F.col("__record").isNotNull()).groupBy(
+    kept = parity.where(in_quotes | ~blank).select(
+        "file_name", "line_no", "line", "__chunk",
+        F.when(~in_quotes, F.col("line_no")).alias("__start"),
+        (~in_quotes & (((F.col("__quotes_before") + F.col("__quotes")) % 2) == 0))
+        .alias("__whole"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    kept = kept.checkpoint(eager=True)
+    whole = kept.where("__whole").select(
+        "file_name", "line_no", F.lit(1).alias("n_lines"), F.col("line").alias("text"))
+    # No line of a spanning record lies between another one's first and last line,
+    # so the latest start among spanning lines alone is each line's record.
+    owned = chunked_running(kept.where(~F.col("__whole")), ["file_name"], "line_no",
+                            "__start", "__record", agg="max", inclusive=True, chunk=chunk)
+    spanning = owned.where(F.col("__record").isNotNull()).groupBy(
         "file_name", F.col("__record").alias("line_no")).agg(
         F.count(F.lit(1)).cast("int").alias("n_lines"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                  lambda x: x["line"]), "\n").alias("text"))
+    return whole.unionByName(spanning)
 
 
 def field_count(text: Column) -> Column:
@@ -76,65 +94,106 @@ def field_count(text: Column) -> Column:
             ).cast("int")
 
 
-def headers(records: DataFrame) -> DataFrame:
-    """Per file: header field names (leading U+FEFF dropped) and their count.
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file: header field names (leading U+FEFF dropped), their count, and positions.
+
+    ``positions`` holds, for each of the 50 export columns in schema order, the
+    1-based place of its field in the file's records, 0 when the header lacks it.
 
-    Evaluating ``names`` fails the job when a header names a column outside the
-    50 export columns.
+    The header is line 1 of a file, unless that line is blank.  Header names are
+    never quoted, so the line is the whole header record, and only line 1 of each
+    file is read.  Evaluating ``names`` fails the job when a header names a column
+    outside the 50 export columns.
     """
-    head = records.where(F.col("line_no") == 1).select(
-        "file_name", F.regexp_replace("text", "^" + BOM, "").alias("__header"))
+    head = lines.where((F.col("line_no") == 1) & ~F.col("line").rlike(BLANK_PATTERN)).select(
+        "file_name", F.regexp_replace("line", "^" + BOM, "").alias("__header"))
     names = F.split(F.col("__header"), ",")
     known = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
     unknown = F.filter(names, lambda n: ~F.array_contains(known, n))
     checked = F.when(F.size(unknown) > 0, F.raise_error(F.concat(
         F.lit("unknown header field(s) "), F.array_join(unknown, ", "),
         F.lit(" in landed file "), F.col("file_name")))).otherwise(names)
+    positions = F.array(*[F.array_position(F.col("names"), F.lit(c)) for c in EXPORT_COLUMNS])
     return head.select("file_name", checked.alias("names"),
-                       F.size(names).cast("int").alias("header_fields"))
+                       F.size(names).cast("int").alias("header_fields")).withColumn(
+        "positions", positions.cast("array<int>"))
 
 
 def classified_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Data records with their file's header and an ``accepted`` flag.
 
     Columns: file_name, line_no, n_lines, text, field_count, names, header_fields,
-    accepted.  The header join is on file name; a file's header is one row.
+    positions, accepted.  The header table has one row per file; it is measured and broadcast
+    when it fits, so the records are not shuffled by file name, where one large file
+    would land in one task.
     """
     records = csv_records(lines, chunk)
     data = records.where(F.col("line_no") > 1).withColumn("field_count",
                                                          field_count(F.col("text")))
-    joined = data.join(headers(records), "file_name", "left")
+    joined = join_sized(data, measure(headers(lines)), ["file_name"], null_safe=False,
+                        how="left")
     return joined.withColumn(
         "accepted", F.coalesce(F.col("field_count") == F.col("header_fields"), F.lit(False)))
 
 
-def _typed(name: str, dtype, raw: Column) -> Column:
-    kind = dtype.simpleString()
-    if name in DATE_COLUMNS:
-        return parse_mdy(raw).alias(name)
+def _convert(kind: str, raw: Column) -> Column:
+    """Typed value of one field's text; NULL when the text is not a valid value."""
+    if kind == "date":
+        return parse_mdy(raw)
     if kind == "int":
-        return F.when(raw.rlike(INT_PATTERN), raw.try_cast("int")).alias(name)
+        return F.when(raw.rlike(INT_PATTERN), raw.try_cast("int"))
     if kind.startswith("decimal"):
-        return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(kind)).alias(name)
-    return raw.alias(name)
+        return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(kind))
+    return raw
 
 
-def bind_fields(classified: DataFrame) -> DataFrame:
-    """Typed 50-column records (plus source_file) from accepted classified records."""
-    accepted = classified.where("accepted")
+def _kinds() -> dict[str, list[int]]:
+    """Export column indexes (0-based) grouped by how their text is typed."""
+    kinds: dict[str, list[int]] = {}
+    for i, (name, dtype) in enumerate(EXPORT_FIELDS):
+        kinds.setdefault("date" if name in DATE_COLUMNS else dtype.simpleString(), []).append(i)
+    return kinds
+
+
+def _fields_by_header(classified: DataFrame) -> DataFrame:
+    """Accepted records as (file_name, positions, __fields): the parsed fields in file order."""
     n = len(EXPORT_COLUMNS)
-    parsed = accepted.select(
-        "file_name", "names",
+    parsed = classified.where("accepted").select(
+        "file_name", "positions",
         F.from_csv(F.col("text"), _field_schema(n), CSV_OPTIONS).alias("__f"))
     fields = F.array(*[F.col("__f")[f"f{i}"] for i in range(n)])
-    with_fields = parsed.select("file_name", "names", fields.alias("__fields"))
+    return parsed.select("file_name", "positions", fields.alias("__fields"))
+
+
+def _field_of(index: Column) -> Column:
+    """Text of export column ``index`` (1-based) in a record, by its file's header."""
+    pos = F.element_at(F.col("positions"), index)
+    return F.when(pos > 0, F.element_at(F.col("__fields"), pos))
 
-    def raw(name: str) -> Column:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("__fields"), pos.cast("int")))
 
-    typed = [_typed(name, dtype, raw(name)) for name, dtype in EXPORT_FIELDS]
-    return with_fields.select(*typed, F.col("file_name").alias("source_file"))
+def _converter(kind: str):
+    return lambda index: _convert(kind, _field_of(index))
+
+
+def bind_fields(classified: DataFrame) -> DataFrame:
+    """Typed 50-column records (plus source_file) from accepted classified records.
+
+    Columns of one type are looked up and converted together by one array transform
+    per type, so the generated code per record stays small enough for the JIT to
+    compile, however many columns the schema has.
+    """
+    kinds = _kinds()
+    groups = []
+    for j, (kind, idxs) in enumerate(kinds.items()):
+        wanted = F.array(*[F.lit(i + 1) for i in idxs])
+        groups.append(F.transform(wanted, _converter(kind)).alias(f"__kind{j}"))
+    typed = _fields_by_header(classified).select("file_name", *groups)
+    out: dict[int, Column] = {}
+    for j, (_, idxs) in enumerate(kinds.items()):
+        for k, i in enumerate(idxs):
+            out[i] = F.col(f"__kind{j}")[k].alias(EXPORT_COLUMNS[i])
+    return typed.select(*[out[i] for i in range(len(EXPORT_COLUMNS))],
+                        F.col("file_name").alias("source_file"))
 
 
 def csv_scan_typed(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -214,14 +273,9 @@ def infer_and_cast(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def csv_scan_inferred(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Accepted landed records bound by header name, with column types guessed from the data."""
-    classified = classified_records(lines, chunk)
     n = len(EXPORT_COLUMNS)
-    parsed = classified.where("accepted").select(
-        "file_name", "names", F.from_csv(F.col("text"), _field_schema(n), CSV_OPTIONS)
-        .alias("__f"))
-    fields = F.array(*[F.col("__f")[f"f{i}"] for i in range(n)])
-    texts = parsed.select("names", fields.alias("__fields")).select(*[
-        F.when(F.array_position("names", F.lit(c)) > 0,
-               F.element_at("__fields", F.array_position("names", F.lit(c)).cast("int")))
-        .alias(c) for c in EXPORT_COLUMNS])
+    wanted = F.array(*[F.lit(i + 1) for i in range(n)])
+    ordered = _fields_by_header(classified_records(lines, chunk)).select(
+        F.transform(wanted, _field_of).alias("__ordered"))
+    texts = ordered.select(*[F.col("__ordered")[i].alias(c) for i, c in enumerate(EXPORT_COLUMNS)])
     return infer_and_cast(texts, EXPORT_COLUMNS)
