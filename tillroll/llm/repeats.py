@@ -41,6 +41,8 @@ FOUND = "doc bigint, twin bigint, start int, count int, open boolean"
 class Windows:
     """What counts as a window, and which earlier places make it a repeat.
 
+    ``unit`` is "word", "byte" or "line".  With ``seed`` equal to ``window``, each window is
+    its own anchor, which suits short texts of long units.
     ``within``: an earlier start in the same document counts too; else only documents
     with a smaller id do.
     """
@@ -54,7 +56,8 @@ class Windows:
         """Hash of every unit, and the index of each text's first unit."""
         if self.unit == "byte":
             return mix(data + U64(1)), offsets
-        starts, ends, first = find_words(data, offsets, ~byte_table(WHITE_SPACE))
+        breaks = WHITE_SPACE if self.unit == "word" else b"\n"
+        starts, ends, first = find_words(data, offsets, ~byte_table(breaks))
         return RangeHash(data + U64(1))(starts, ends), first
 
 
@@ -244,6 +247,8 @@ def repeated_windows(texts: DataFrame, rule: Windows, buckets: int) -> DataFrame
     texts = texts.select(*KEY, "text")
     seeds = (texts.mapInArrow(stretch_scan(rule, buckets), PACKED)
              .groupBy("bucket").applyInArrow(bucket_task(rule.within), FOUND))
+    if rule.seed == rule.window:
+        return by_text(seeds)
     seeds = stored(seeds)
     edges = (texts.join(by_text(seeds.where("open")), KEY)
              .mapInArrow(window_scan(rule, buckets), PACKED)
