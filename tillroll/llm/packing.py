@@ -16,7 +16,8 @@ from tillroll.llm.corpus import quoted, read_table, stored
 from tillroll.llm.textscan import U64, WHITE_SPACE, RangeHash, byte_table, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
+SLOT_BITS = 21
 MEMBER = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, offset bigint"
 BINS = f"filled bigint, members array<struct<{MEMBER}>>"
 
@@ -24,9 +25,11 @@ BINS = f"filled bigint, members array<struct<{MEMBER}>>"
 class ChunkTokenizer:
     """Token ids of many texts, each distinct chunk of text encoded once.
 
-    Byte-level vocabularies start a new token at a single space between two visible
-    characters, so a text may be cut there without changing its ids.  Chunks seen before
-    come from a store that is emptied when it holds ``CACHED_CHUNKS``.
+    Byte-level vocabularies always start a new token at a single space between two visible
+    characters, after a single line break, and at a mark that follows a letter.  A text may
+    be cut there without changing its ids.  Chunks seen before come from a store that is
+    emptied when it holds ``CACHED_CHUNKS``.  Most are found at once through ``slot_key``, a
+    table with one place for each value of some hash bits, the others one by one.
     """
 
     def __init__(self, path: str):
@@ -36,6 +39,8 @@ class ChunkTokenizer:
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
         self.space = byte_table(WHITE_SPACE + bytes([28, 29, 30, 31]))
+        self.digit = byte_table(b"0123456789")
+        self.letter = byte_table(bytes([*range(65, 91), *range(97, 123)]))
         # Lead bytes of characters beyond ASCII that are never white space.
         self.plain_lead = byte_table(bytes([*range(0xC3, 0xE0), *range(0xE4, 0xF5)]))
         self.forget()
@@ -44,6 +49,8 @@ class ChunkTokenizer:
         self.known: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.begin = np.zeros(CACHED_CHUNKS + 1, np.int64)
+        self.slot_key = np.zeros(1 << SLOT_BITS, U64)
+        self.slot_row = np.zeros(1 << SLOT_BITS, np.int32)
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where a chunk starts, the start of each text that is not empty included."""
@@ -52,10 +59,13 @@ class ChunkTokenizer:
         before[1:] |= self.plain_lead[data[:-1]] & (data[:-1] < 0xE0) & (data[1:] >= 128)
         cut = np.zeros(len(data), bool)
         cut[1:-1] = (data[1:-1] == 32) & before[:-2] & after[2:]
+        cut[1:] |= visible[1:] & ~self.letter[data[1:]] & ~self.digit[data[1:]] & self.letter[data[:-1]]
+        cut[2:] |= visible[2:] & (data[1:-1] == 10) & before[:-2]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(cut)
 
     def learn(self, keys: list[int], chunks: list[str]) -> None:
+        first = len(self.known)
         for key, encoded in zip(keys, self.encoder.encode_batch_fast(chunks, add_special_tokens=False)):
             row = len(self.known)
             ids = encoded.ids
@@ -65,37 +75,46 @@ class ChunkTokenizer:
             self.ids[self.begin[row]:end] = ids
             self.begin[row + 1] = end
             self.known[key] = row
+        # Early chunks are mostly the common ones, so they keep their slots.
+        new = np.array(keys, U64)
+        slots = new >> U64(64 - SLOT_BITS)
+        free = self.slot_key[slots] == 0
+        self.slot_row[slots[free]] = first + np.flatnonzero(free)
+        self.slot_key[slots[free]] = new[free]
+
+    def rows(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Place in the store of each chunk; those not seen before are encoded now."""
+        slots = keys >> U64(64 - SLOT_BITS)
+        rows = self.slot_row[slots].astype(np.int64)
+        other = np.flatnonzero(self.slot_key[slots] != keys)
+        if len(other):
+            rare, place, back = np.unique(keys[other], return_index=True, return_inverse=True)
+            rare = rare.tolist()
+            new = [i for i, k in enumerate(rare) if k not in self.known]
+            if len(self.known) + len(new) > CACHED_CHUNKS:
+                self.forget()
+                return self.rows(keys, raw, starts, ends)
+            at = other[place[new]]
+            self.learn([rare[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            rows[other] = np.fromiter(map(self.known.__getitem__, rare), np.int64, len(rare))[back]
+        return rows
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (with a closing entry)."""
         starts = self.cuts(data, offsets)
         ends = np.append(starts[1:], len(data))
-        keys, place, back = np.unique(RangeHash(data + U64(1))(starts, ends), return_index=True, return_inverse=True)
-        sizes = []
-        found = np.empty(len(keys), np.int64)
+        keys = RangeHash(data + U64(1))(starts, ends)
         raw = data.tobytes()
-        out = []
-        step = CACHED_CHUNKS // 2
-        for low in range(0, len(keys), step):  # a slice of distinct chunks always fits the store
-            part = keys[low:low + step].tolist()
-            new = [i for i, k in enumerate(part) if k not in self.known]
-            if len(self.known) + len(new) > CACHED_CHUNKS:
-                self.forget()
-                new = list(range(len(part)))
-            self.learn([part[i] for i in new],
-                       [raw[starts[place[low + i]]:ends[place[low + i]]].decode() for i in new])
-            rows = np.fromiter((self.known[k] for k in part), np.int64, len(part))
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for low in range(0, len(keys), CACHED_CHUNKS):  # so many chunks always fit the store
+            part = slice(low, low + CACHED_CHUNKS)
+            rows = self.rows(keys[part], raw, starts[part], ends[part])
             size = self.begin[rows + 1] - self.begin[rows]
-            total = np.cumsum(size) - size
-            out.append(self.ids[np.repeat(self.begin[rows] - total, size) + np.arange(int(size.sum()))])
-            found[low:low + step] = total + sum(map(len, out[:-1]))
+            shift = self.begin[rows] - (np.cumsum(size) - size)
+            ids.append(self.ids[np.repeat(shift, size) + np.arange(int(size.sum()))])
             sizes.append(size)
-        if not len(keys):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        size = np.concatenate(sizes)[back]
-        total = np.concatenate([[0], np.cumsum(size)])
-        ids = np.concatenate(out)[np.repeat(found[back] - total[:-1], size) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, offsets)]
+        total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        return np.concatenate(ids), total[np.searchsorted(starts, offsets)]
 
 
 _tokenizers: dict[str, ChunkTokenizer] = {}
