@@ -47,9 +47,9 @@ def test_next_document_and_edited_text(spark, tmp_path):
 
 
 def test_ranges_meet_at_their_edges(spark):
-    from tillroll.llm.order_minhash import with_next
+    from tillroll.llm.order_minhash import dealt_by_range, with_next
 
     rows = spark.range(1000).selectExpr("id * id as doc", "id as twin", "cast(id as string) as text")
-    got = with_next(rows, 13, ["text"]).collect()
+    got = with_next(dealt_by_range(rows, 13), ["text"]).collect()
     assert {int(r.text): int(r.next_text) for r in got} == {i: (i - 1) % 1000 for i in range(1000)}
-    assert with_next(rows.where("false"), 13, ["text"]).count() == 0
+    assert with_next(dealt_by_range(rows.where("false"), 13), ["text"]).count() == 0

@@ -58,7 +58,7 @@ def test_stream_ingest_survives_restarts_and_replays(spark, sf001):
 
     def run():
         stream = landing_stream.manifest_stream(spark, landed + "/*", files_per_trigger=1)
-        landing_stream.start_landing_ingest(stream, lines, sink, ckpt).awaitTermination()
+        landing_stream.start_landing_ingest(stream, lambda: lines, sink, ckpt).awaitTermination()
 
     # files land in two steps, with a stop in between
     for i in range(n - 1):
@@ -144,3 +144,23 @@ def test_kv_encode_keys_and_json_values(spark, odd):
     encoded = catalog.kv_encode(spark, odd)
     keys = [r["key"] for r in encoded.collect()]
     assert len(keys) == len(set(keys)) == catalog.kv_store_performance(spark, odd).count()
+
+
+def test_listed_files_wait_until_their_lines_arrive(spark, odd, tmp_path):
+    """The manifest lists all files from the start; one file's lines come later."""
+    lines, manifest = catalog.landing_lines(spark, odd), catalog.landing_files(spark, odd)
+    landed = manifest.join(lines.select("file_name").distinct(), "file_name").orderBy("landed_at", "file_name")
+    late = landed.first()["file_name"]
+    early = lines.where(F.col("file_name") != late)
+    whole = landed.count()
+
+    root = str(tmp_path / "ordered")
+    assert jobs.ingest_in_order(spark, manifest, early, root).count() == whole - 1
+    assert jobs.ingest_in_order(spark, manifest, lines, root).count() == whole
+
+    source, sink, ckpt = (str(tmp_path / p) for p in ("manifest", "sink", "ckpt"))
+    for available, listed in ((early, manifest), (lines, manifest.limit(0))):
+        listed.coalesce(1).write.mode("append").parquet(source)
+        stream = landing_stream.manifest_stream(spark, source)
+        landing_stream.start_landing_ingest(stream, lambda: available, sink, ckpt).awaitTermination()
+    assert _rows(landing_stream.read_ingested(spark, sink)) == _rows(_expected_ingest(spark, odd))

@@ -7,7 +7,9 @@ that publish tables write them first and return a summary read back from storage
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -338,10 +340,16 @@ def landing_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
-def _job_folder(spark: SparkSession, folder: str, job: str) -> str:
-    """Output folder of a job run on the tables of ``folder``."""
-    tag = posixpath.basename(posixpath.normpath(folder)) or "data"
-    return posixpath.join(output_root(spark), tag, job)
+def _job_folder(spark: SparkSession, folder: str, job: str, run: str | None = None) -> str:
+    """Output folder of one run of a job on the tables of ``folder``.
+
+    Every call has a folder of its own, so runs never replace what another one still reads.
+    A caller that names its ``run`` gets the same folder again and can resume there.  The full
+    input path is part of the name: inputs in folders of equal name stay apart.
+    """
+    path = posixpath.normpath(folder)
+    tag = f"{posixpath.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    return posixpath.join(output_root(spark), tag, job, run or uuid.uuid4().hex)
 
 
 def job_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,9 +412,9 @@ def staging_replace_redelivered(spark: SparkSession, folder: str) -> DataFrame:
         posixpath.join(_job_folder(spark, folder, "merged_staging"), "sale_records.parquet"))
 
 
-def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_resume_after_stop(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     return jobs.ingest_in_order(spark, landing_files(spark, folder), landing_lines(spark, folder),
-                                _job_folder(spark, folder, "ordered_ingest"))
+                                _job_folder(spark, folder, "ordered_ingest", run))
 
 
 # ---------------------------------------------------------------- streams
@@ -416,18 +424,18 @@ def _stream_source(folder: str, name: str) -> str:
     return posixpath.join(folder, "{" + f"{name}.parquet" + "}")
 
 
-def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
-    root = _job_folder(spark, folder, "stream_ingest")
+def stream_ingest_landing(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    root = _job_folder(spark, folder, "stream_ingest", run)
     sink = posixpath.join(root, "staging")
     query = landing_stream.start_landing_ingest(
         landing_stream.manifest_stream(spark, _stream_source(folder, "landing_files")),
-        landing_lines(spark, folder), sink, posixpath.join(root, "checkpoint"))
+        lambda: landing_lines(spark, folder), sink, posixpath.join(root, "checkpoint"))
     query.awaitTermination()
     return landing_stream.read_ingested(spark, sink)
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    root = _job_folder(spark, folder, "stream_monthly_revenue")
+def stream_monthly_revenue(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    root = _job_folder(spark, folder, "stream_monthly_revenue", run)
     sink = posixpath.join(root, "updates")
     schema = staging_source.read_table(spark, folder, "sale_records").schema
     records = revenue_stream.records_stream(spark, _stream_source(folder, "sale_records"), schema)

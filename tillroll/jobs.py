@@ -287,7 +287,7 @@ def replace_redelivered(spark: SparkSession, staging: DataFrame, lines: DataFram
 
 
 # ---------------------------------------------------------------- resumable ingest
-LOG_SCHEMA = ("file_name string, landed_at timestamp, loaded_rows bigint, has_lines boolean, "
+LOG_SCHEMA = ("file_name string, landed_at timestamp, loaded_rows bigint, "
               "commit_no int")
 
 
@@ -321,17 +321,18 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
     last, the group's entries to ``committed_files/commit_no=<n>``.  A run that stops
     between the two leaves a load folder no commit names: readers skip it, and the
     next run, which starts with the first file not yet committed, rewrites that same
-    folder.  Files are never loaded twice or skipped.  Only the group's file names
+    folder.  Files are never loaded twice or skipped; a listed file waits until it has lines.  Only the group's file names
     (at most ``files_per_commit``) reach the driver; their lines are selected with a
     filter the Parquet scan can push down.  ``max_commits`` stops a run early.
 
-    Returns the committed files that have lines: (file_name, landed_at, loaded_rows).
+    Returns the committed files: (file_name, landed_at, loaded_rows).
     """
     done = 0
     while max_commits is None or done < max_commits:
         log = committed_files(spark, root)
         commit_no = (log.agg(F.max("commit_no")).first()[0] or 0) + 1
         group = (manifest.select("file_name", "landed_at")
+                 .join(lines.select("file_name").distinct(), "file_name", "left_semi")
                  .join(log.select("file_name"), "file_name", "left_anti")
                  .orderBy("landed_at", "file_name").limit(files_per_commit).collect())
         if not group:
@@ -345,13 +346,10 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
         loaded = spark.read.parquet(load_path).groupBy(
             F.col("source_file").alias("file_name")).agg(
             F.count(F.lit(1)).cast("bigint").alias("loaded_rows"))
-        present = group_lines.select("file_name").distinct().withColumn("has_lines", F.lit(True))
-        entries = (files.join(present, "file_name", "left").join(loaded, "file_name", "left")
+        entries = (files.join(loaded, "file_name", "left")
                    .select("file_name", "landed_at",
-                           F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
-                           F.coalesce("has_lines", F.lit(False)).alias("has_lines")))
+                           F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows")))
         entries.coalesce(1).write.mode("overwrite").parquet(
             posixpath.join(root, "committed_files", f"commit_no={commit_no}"))
         done += 1
-    return committed_files(spark, root).where("has_lines").select(
-        "file_name", "landed_at", "loaded_rows")
+    return committed_files(spark, root).select("file_name", "landed_at", "loaded_rows")

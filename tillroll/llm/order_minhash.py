@@ -108,25 +108,32 @@ def in_ranges(df: DataFrame, column: str, ranges: int) -> Column:
     return F.when(row == 0, 0).otherwise((row - 1) * step + below(F.element_at(table, F.greatest(row, F.lit(1)))))
 
 
-def with_next(df: DataFrame, ranges: int, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the following row in descending order of ``doc``.
+def dealt_by_range(df: DataFrame, ranges: int) -> DataFrame:
+    """Deal rows by ranges of ``doc``, for ``with_next``.
 
-    The last row is followed by the first.  Rows are dealt by ranges of ``doc``; the first row
-    of each range also visits the range before, whose last row it follows.
+    The first row of each range, in descending order, also visits the range before, whose last
+    row it follows; the very first one visits the last range.
     """
     df = df.withColumn("home", in_ranges(df, "doc", ranges))
     tops = [tuple(r) for r in df.groupBy("home").agg(F.max(F.struct(*KEY)).alias("top"))
             .select("home", "top.*").orderBy(F.desc("home")).collect()]  # one row for each range
     visits = [(doc, twin, tops[i - 1][0]) for i, (_, doc, twin) in enumerate(tops)]
     visits = df.sparkSession.createDataFrame(visits, "doc long, twin long, visited int")
-    both = df.join(F.broadcast(visits), KEY, "left").select(
-        "*", F.explode(F.array_compact(F.array(F.struct(F.col("home").alias("range"), F.lit(False).alias("guest")),
-                                               F.when(F.col("visited").isNotNull(),
-                                                      F.struct(F.col("visited").alias("range"), F.lit(True).alias("guest"))))))
-        .alias("at"))
+    places = F.array_compact(F.array(
+        F.struct(F.col("home").alias("range"), F.lit(False).alias("guest")),
+        F.when(F.col("visited").isNotNull(), F.struct(F.col("visited").alias("range"), F.lit(True).alias("guest")))))
+    return (df.join(F.broadcast(visits), KEY, "left").select("*", F.explode(places).alias("at"))
+            .drop("home", "visited"))
+
+
+def with_next(dealt: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` from the following row in descending order of ``doc``.
+
+    The last row is followed by the first.
+    """
     order = Window.partitionBy("at.range").orderBy("at.guest", F.desc("doc"), F.desc("twin"))
-    following = both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
-    return following.where("not at.guest").drop("home", "visited", "at")
+    following = dealt.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
+    return following.where("not at.guest").drop("at")
 
 
 def edit_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,8 +144,8 @@ def edit_report(spark: SparkSession, folder: str) -> DataFrame:
     document are.
     """
     docs = read_table(spark, folder, "documents")
-    texts = with_fingerprint(keyed_texts(docs), "text", "signature")
-    texts = with_next(texts, bucket_count(docs, "text", 8 << 20), ["text", "signature"])
+    texts = dealt_by_range(keyed_texts(docs), bucket_count(docs, "text", 8 << 20))
+    texts = with_next(with_fingerprint(texts, "text", "signature"), ["text", "signature"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
                       F.substring(F.col("next_text"), F.lit(1), half))

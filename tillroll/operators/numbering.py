@@ -30,7 +30,7 @@ def _target_partitions(df: DataFrame) -> int:
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
                 partitions: int | None = None) -> tuple[DataFrame, int, int]:
-    """Add ``id_col`` (int, 1..N, no gaps) in ``order``; returns (df, rows, bytes).
+    """Add ``id_col`` (bigint, 1..N, no gaps) in ``order``; returns (df, rows, bytes).
 
     ``order`` holds column names, which sort ascending with NULL first (strings by
     binary order), or ready sort orders such as ``F.col("x").desc()``.  The
@@ -62,6 +62,6 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], id_col: str,
     rows, nbytes = int(stats[0] or 0), int(stats[1] or 0)
 
     numbered = (positioned.join(F.broadcast(offsets.select(_PID, "__numbering_offset")), _PID)
-                .withColumn(id_col, (F.col("__numbering_offset") + F.col(_POS) + 1).cast("int"))
+                .withColumn(id_col, F.col("__numbering_offset") + F.col(_POS) + 1)
                 .drop(_PID, _POS, "__numbering_offset"))
     return numbered, rows, nbytes

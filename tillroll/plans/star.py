@@ -41,15 +41,16 @@ VERSION_COLUMNS = {
 }
 
 
-def version_key(attrs: list[str]) -> Column:
+def version_key(attrs: list[str | Column]) -> Column:
     """64-bit hash of attribute values with their NULL flags.
 
     The NULL flags keep (NULL, 'a') apart from ('a', NULL).  It is compared together
     with the natural id, so only versions of one id could ever collide.
     """
     parts: list[Column] = []
-    for c in attrs:
-        parts += [F.col(c), F.col(c).isNull()]
+    for attr in attrs:
+        value = F.col(attr) if isinstance(attr, str) else attr
+        parts += [value, value.isNull()]
     return F.xxhash64(*parts)
 
 
@@ -97,7 +98,7 @@ def numbered_dimension(staging: DataFrame, attrs: list[str], id_col: str) -> Siz
     """Distinct attribute tuples numbered 1..N in ascending order of all attributes."""
     distinct = staging.select(*attrs).distinct()
     numbered, rows, nbytes = number_rows(distinct, attrs, id_col)
-    return SizedTable(numbered.select(*attrs, id_col), rows, nbytes)
+    return SizedTable(numbered.select(*attrs, F.col(id_col).cast("int").alias(id_col)), rows, nbytes)
 
 
 class Star:
@@ -194,7 +195,7 @@ class Star:
             linked = join_sized(linked, self.suppliers, SUPPLIER_ATTRS, null_safe=True)
             extra = [version_key(CUSTOMER_ATTRS).alias("customer_version"),
                      version_key(SELLER_ATTRS).alias("seller_version"),
-                     version_key(PRODUCT_ATTRS).alias("product_version")]
+                     version_key(product_attrs_parsed()).alias("product_version")]
         else:
             stores = self.dim_stores.select("store_name", "store_id")
             suppliers = self.dim_suppliers.select("supplier_name", "supplier_id")

@@ -15,6 +15,7 @@ so a replay replaces its earlier attempt instead of adding to it.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +52,32 @@ def landed_batch(files: DataFrame, lines: DataFrame) -> DataFrame:
     return typed.join(arrival, "source_file").select(*typed.columns, "received_at")
 
 
-def start_landing_ingest(manifest: DataFrame, lines: DataFrame, sink: str,
+def start_landing_ingest(manifest: DataFrame, lines: Callable[[], DataFrame], sink: str,
                          checkpoint: str, *, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest: every micro-batch of ``manifest`` lands under ``sink``.
 
+    ``lines`` opens the landed lines; it is called in each micro-batch, so that files landed
+    since the stream began are seen.  Listed files that have no lines yet are kept beside
+    ``sink`` and tried again in the next micro-batch.
+
     ``available_now`` processes what has landed and stops; otherwise the query keeps
     running, triggered every ``processing_time``.
     """
 
+    spark = manifest.sparkSession
+    waiting = f"{sink.rstrip('/')}-waiting"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_name", "landed_at").dropDuplicates(["file_name"])
-        landed_batch(files, lines).write.mode("overwrite").parquet(
+        if batch_id:
+            files = files.unionByName(spark.read.schema(files.schema).parquet(f"{waiting}/{batch_id - 1}"))
+            files = files.dropDuplicates(["file_name"])
+        landed = lines()
+        landed_batch(files, landed).write.mode("overwrite").parquet(
             posixpath.join(sink, f"{BATCH_COLUMN}={batch_id}"))
+        (files.join(landed.select("file_name").distinct(), "file_name", "left_anti")
+         .write.mode("overwrite").parquet(f"{waiting}/{batch_id}"))
 
     writer = (manifest.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
