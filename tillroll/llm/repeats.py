@@ -243,9 +243,9 @@ def repeated_windows(texts: DataFrame, rule: Windows, buckets: int) -> DataFrame
     """``doc``, ``twin`` and ``spans`` (start and number of repeated windows) of each text.
 
     ``texts`` has ``doc``, ``twin`` and ``text``.  Texts without a repeated window are absent.
+    A caller that joins the result to the same ``texts`` shares their shuffle with step 2.
     """
-    texts = texts.select(*KEY, "text")
-    seeds = (texts.mapInArrow(stretch_scan(rule, buckets), PACKED)
+    seeds = (texts.select(*KEY, "text").mapInArrow(stretch_scan(rule, buckets), PACKED)
              .groupBy("bucket").applyInArrow(bucket_task(rule.within), FOUND))
     if rule.seed == rule.window:
         return by_text(seeds)
