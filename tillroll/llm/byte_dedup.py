@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, bucket_count, keyed_texts, read_table
-from tillroll.llm.repeats import SLICE_BYTES, Windows, covered_units, repeated_windows
+from tillroll.llm.repeats import Windows, covered_units, repeated_windows
 from tillroll.llm.textscan import text_slices
 
 CLEANED = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
@@ -22,7 +22,7 @@ def kept_bytes(window: int):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, spans = batch.column("id"), batch.column("spans")
-            for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            for row, data, offsets in text_slices(batch.column("text")):
                 gone = covered_units(spans, row, offsets, window)
                 heads = gone.copy()
                 heads[1:] &= ~gone[:-1]

@@ -126,7 +126,7 @@ class Guard:
     def of(cls, rows: list[tuple[str, str]], window: int) -> Guard | None:
         texts = pa.array([text for _, text in rows], pa.string())
         hashed: dict[str, np.ndarray] = {}
-        for row, data, offsets in text_slices(texts, 1 << 20):
+        for row, data, offsets in text_slices(texts):
             starts, ends, first = find_words(LOWER[data], offsets, WORD_BYTES)
             words = RangeHash(LOWER[data] + U64(1))(starts, ends)
             for i in range(len(offsets) - 1):
@@ -178,7 +178,7 @@ def find_hits(guard) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, spans, items = [], [], []
-            for row, data, offsets in text_slices(batch.column("text"), 1 << 20):
+            for row, data, offsets in text_slices(batch.column("text")):
                 low = LOWER[data]
                 starts, ends, first = find_words(low, offsets, WORD_BYTES)
                 for text, found, names in guard.value.hits(RangeHash(low + U64(1))(starts, ends), first):
@@ -202,7 +202,7 @@ def without_spans() -> Callable:
             out = []
             bounds, inner = spans.offsets.to_numpy(), spans.values
             span_start, span_count = (inner.field(i).to_numpy().astype(np.int64) for i in range(2))
-            for row, data, offsets in text_slices(texts, 1 << 20):
+            for row, data, offsets in text_slices(texts):
                 starts, ends, first = find_words(LOWER[data], offsets, WORD_BYTES)
                 docs = len(offsets) - 1
                 here = slice(bounds[row], bounds[row + docs])

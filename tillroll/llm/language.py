@@ -58,7 +58,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts: dict[str, int] = {}
     for batch in batches:
         names, code = np.unique(batch.column("language").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-        for row, data, offsets in text_slices(batch.column("text"), 1 << 20):
+        for row, data, offsets in text_slices(batch.column("text")):
             mine = code[row:row + len(offsets) - 1]
             for slots, first in gram_slots(data, offsets):
                 each = np.repeat(mine, np.diff(first)) << SLOTS_LOG2 | slots
@@ -111,7 +111,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
         model = shared.value
         for texts in parts:
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for _, data, offsets in text_slices(texts, 1 << 20):
+            for _, data, offsets in text_slices(texts):
                 total = np.tile(model.prior, (len(offsets) - 1, 1))
                 for slots, first in gram_slots(data, offsets):
                     some = np.diff(first) > 0

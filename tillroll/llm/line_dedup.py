@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, bucket_count, keyed_texts, quoted, read_table
-from tillroll.llm.repeats import SLICE_BYTES, Windows, covered_units, repeated_windows
+from tillroll.llm.repeats import Windows, covered_units, repeated_windows
 from tillroll.llm.textscan import byte_table, find_words, text_slices
 
 LINE_BREAK = ~byte_table(b"\n")
@@ -23,7 +23,7 @@ def kept_lines(window: int):
     def clean(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in parts:
             out = []
-            for row, data, offsets in text_slices(texts, SLICE_BYTES):
+            for row, data, offsets in text_slices(texts):
                 starts, ends, first = find_words(data, offsets, LINE_BREAK)
                 gone = covered_units(spans, row, first, window)
                 # A removed line takes along the line break after it.

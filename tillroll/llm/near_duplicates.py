@@ -53,7 +53,7 @@ def fingerprint_texts(shingle: int):
         digest = xxhash.xxh64_intdigest
         for batch in batches:
             prints = [np.zeros(0, U64)]
-            for _, data, offsets in text_slices(batch.column("text"), 1 << 20):
+            for _, data, offsets in text_slices(batch.column("text")):
                 starts, ends, first = find_words(data, offsets, ~byte_table(WHITE_SPACE))
                 begin = np.concatenate([[0], np.cumsum(ends - starts + 1)])
                 source = np.repeat(starts - begin[:-1], ends - starts + 1) + np.arange(begin[-1])

@@ -126,7 +126,7 @@ def cut_documents(path: str, length: int, end_id: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizers.get(path) or _tokenizers.setdefault(path, ChunkTokenizer(path))
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text"), 1 << 21):
+            for row, data, offsets in text_slices(batch.column("text")):
                 ids, first = tokenizer(data, offsets)
                 docs = len(offsets) - 1
                 first = first + np.arange(docs + 1)

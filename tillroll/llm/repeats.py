@@ -31,7 +31,6 @@ from tillroll.llm.corpus import KEY, stored
 from tillroll.llm.textscan import (U64, WHITE_SPACE, RangeHash, byte_table, find_words, mix,
                                    text_slices, window_anchors)
 
-SLICE_BYTES = 1 << 20
 PACKED = ("bucket int, settled boolean, anchors array<bigint>, contents array<bigint>, "
           "docs array<bigint>, twins array<bigint>, starts array<int>, counts array<int>")
 FOUND = "doc bigint, twin bigint, start int, count int, open boolean"
@@ -171,7 +170,7 @@ def stretch_scan(rule: Windows, buckets: int) -> Callable:
         for batch in batches:
             docs, twins = (batch.column(n).to_numpy() for n in KEY)
             parts = []
-            for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            for row, data, offsets in text_slices(batch.column("text")):
                 units, first = rule.units(data, offsets)
                 ranges = RangeHash(units)
                 seeds = ranges.windows(rule.seed)
@@ -204,7 +203,7 @@ def window_scan(rule: Windows, buckets: int) -> Callable:
             bounds = listed.offsets.to_numpy()
             starts, counts = (listed.values.field(i).to_numpy() for i in range(2))
             parts = []
-            for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            for row, data, offsets in text_slices(batch.column("text")):
                 units, first = rule.units(data, offsets)
                 here = slice(bounds[row], bounds[row + len(first) - 1])
                 text = np.repeat(np.arange(len(first) - 1), np.diff(bounds[row:row + len(first)]))

@@ -32,7 +32,7 @@ def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << SLOTS_LOG2), np.int64)
     for batch in batches:
         target = batch.column("target").to_numpy(zero_copy_only=False).astype(np.int64)
-        for row, data, offsets in text_slices(batch.column("text"), 1 << 20):
+        for row, data, offsets in text_slices(batch.column("text")):
             slots, first = word_slots(data, offsets)
             each = np.repeat(target[row:row + len(offsets) - 1], np.diff(first)) << SLOTS_LOG2 | slots
             found = np.bincount(each, minlength=2 << SLOTS_LOG2).reshape(2, -1)
@@ -48,7 +48,7 @@ def score_texts(ratio) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = [np.zeros(0)]
-            for _, data, offsets in text_slices(batch.column("text"), 1 << 20):
+            for _, data, offsets in text_slices(batch.column("text")):
                 slots, first = word_slots(data, offsets)
                 sums.append(np.diff(np.concatenate([[0], np.cumsum(ratio.value[slots])])[first]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", *KEY)), pa.array(np.concatenate(sums))],

@@ -8,7 +8,6 @@ window's anchor (its smallest hash), always for a whole buffer in a few array pa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ import pyarrow as pa
 U64 = np.uint64
 # Odd multipliers, so that each has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+# Text bytes that a task works on at once; array steps take up to a hundred times as much memory.
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 
 
@@ -26,7 +27,7 @@ def byte_table(members: bytes) -> np.ndarray:
     return table
 
 
-def text_slices(column: pa.Array, most_bytes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into row ranges of about ``most_bytes`` bytes.
 
     Yields (first row, bytes, offsets); offsets has one entry more than there are rows.
@@ -56,19 +57,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> U64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (BASE, pow(BASE, -1, 2 ** 64)):
-        powers = np.full(size + 1, base, dtype=U64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+_kept_powers: list[np.ndarray] = []
+KEPT_POWERS = 1 << 20
+
 
+def powers(size: int) -> list[np.ndarray]:
+    """Powers of the hash base and of its inverse, for at least ``size`` positions.
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for at least ``size`` positions."""
-    return _powers(1 << max(16, int(size).bit_length()))
+    The longest tables so far serve all shorter ones; those for very long texts aren't kept.
+    """
+    if _kept_powers and len(_kept_powers[0]) > size:
+        return _kept_powers
+    length = 1 << max(16, int(size).bit_length())
+    made = []
+    for base in (BASE, pow(BASE, -1, 2 ** 64)):
+        table = np.full(length, base, dtype=U64)
+        table[0] = 1
+        made.append(np.multiply.accumulate(table))
+    if length <= KEPT_POWERS:
+        _kept_powers[:] = made
+    return made
 
 
 class RangeHash:
