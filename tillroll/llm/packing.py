@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,23 @@ from tillroll.llm.corpus import quoted, read_table, stored
 from tillroll.llm.textscan import U64, WHITE_SPACE, RangeHash, byte_table, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_CHUNKS = 800_000
 SLOT_BITS = 21
+KEPT_CHARS = 32
+ENCODED_AT_ONCE = 10_000
 MEMBER = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, offset bigint"
 BINS = f"filled bigint, members array<struct<{MEMBER}>>"
 
 
 class ChunkTokenizer:
-    """Token ids of many texts, each distinct chunk of text encoded once.
+    """Token ids of many texts, with the ids of common chunks of text kept.
 
     Byte-level vocabularies always start a new token at a single space between two visible
     characters, after a single line break, and at a mark that follows a letter.  A text may
-    be cut there without changing its ids.  Chunks seen before come from a store that is
-    emptied when it holds ``CACHED_CHUNKS``.  Most are found at once through ``slot_key``, a
-    table with one place for each value of some hash bits, the others one by one.
+    be cut there without changing its ids.
+
+    Some hash bits of a chunk name its slot.  The first short chunk to come keeps the slot, and
+    early chunks are mostly common ones.  The others are encoded once for each call, so memory
+    has a bound whatever the texts.
     """
 
     def __init__(self, path: str):
@@ -43,14 +47,11 @@ class ChunkTokenizer:
         self.letter = byte_table(bytes([*range(65, 91), *range(97, 123)]))
         # Lead bytes of characters beyond ASCII that are never white space.
         self.plain_lead = byte_table(bytes([*range(0xC3, 0xE0), *range(0xE4, 0xF5)]))
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.begin = np.zeros(CACHED_CHUNKS + 1, np.int64)
+        self.used = 0
         self.slot_key = np.zeros(1 << SLOT_BITS, U64)
-        self.slot_row = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slot_begin = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slot_size = np.zeros(1 << SLOT_BITS, np.uint8)
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where a chunk starts, the start of each text that is not empty included."""
@@ -64,57 +65,48 @@ class ChunkTokenizer:
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(cut)
 
-    def learn(self, keys: list[int], chunks: list[str]) -> None:
-        first = len(self.known)
-        for key, encoded in zip(keys, self.encoder.encode_batch_fast(chunks, add_special_tokens=False)):
-            row = len(self.known)
-            ids = encoded.ids
-            end = self.begin[row] + len(ids)
-            while end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.begin[row]:end] = ids
-            self.begin[row + 1] = end
-            self.known[key] = row
-        # Early chunks are mostly the common ones, so they keep their slots.
-        new = np.array(keys, U64)
-        slots = new >> U64(64 - SLOT_BITS)
-        free = self.slot_key[slots] == 0
-        self.slot_row[slots[free]] = first + np.flatnonzero(free)
-        self.slot_key[slots[free]] = new[free]
-
-    def rows(self, keys: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Place in the store of each chunk; those not seen before are encoded now."""
+    def encode(self, keys: np.ndarray, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Put the ids of distinct chunks in ``ids``; returns where each begins and how many it has.
+
+        Later calls overwrite those of chunks that got no slot.
+        """
         slots = keys >> U64(64 - SLOT_BITS)
-        rows = self.slot_row[slots].astype(np.int64)
-        other = np.flatnonzero(self.slot_key[slots] != keys)
-        if len(other):
-            rare, place, back = np.unique(keys[other], return_index=True, return_inverse=True)
-            rare = rare.tolist()
-            new = [i for i, k in enumerate(rare) if k not in self.known]
-            if len(self.known) + len(new) > CACHED_CHUNKS:
-                self.forget()
-                return self.rows(keys, raw, starts, ends)
-            at = other[place[new]]
-            self.learn([rare[i] for i in new], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            rows[other] = np.fromiter(map(self.known.__getitem__, rare), np.int64, len(rare))[back]
-        return rows
+        owner = np.zeros(len(keys), bool)
+        owner[np.unique(slots, return_index=True)[1]] = True
+        owner &= (self.slot_key[slots] == 0) & (np.fromiter(map(len, chunks), np.int64, len(chunks)) <= KEPT_CHARS)
+        order = np.argsort(~owner, kind="stable")
+        begin, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        end = self.used
+        for low in range(0, len(order), ENCODED_AT_ONCE):
+            part = order[low:low + ENCODED_AT_ONCE]
+            found = [e.ids for e in self.encoder.encode_batch_fast([chunks[i] for i in part.tolist()], add_special_tokens=False)]
+            size[part] = np.fromiter(map(len, found), np.int64, len(found))
+            begin[part] = end + np.cumsum(size[part]) - size[part]
+            start, end = end, end + int(size[part].sum())
+            if end > len(self.ids):
+                self.ids = np.concatenate([self.ids[:start], np.zeros(end, np.uint32)])
+            self.ids[start:end] = np.fromiter(chain.from_iterable(found), np.uint32, end - start)
+        self.used += int(size[owner].sum())
+        slots = slots[owner]
+        self.slot_key[slots], self.slot_begin[slots], self.slot_size[slots] = keys[owner], begin[owner], size[owner]
+        return begin, size
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin (with a closing entry)."""
         starts = self.cuts(data, offsets)
         ends = np.append(starts[1:], len(data))
         keys = RangeHash(data + U64(1))(starts, ends)
-        raw = data.tobytes()
-        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for low in range(0, len(keys), CACHED_CHUNKS):  # so many chunks always fit the store
-            part = slice(low, low + CACHED_CHUNKS)
-            rows = self.rows(keys[part], raw, starts[part], ends[part])
-            size = self.begin[rows + 1] - self.begin[rows]
-            shift = self.begin[rows] - (np.cumsum(size) - size)
-            ids.append(self.ids[np.repeat(shift, size) + np.arange(int(size.sum()))])
-            sizes.append(size)
-        total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        return np.concatenate(ids), total[np.searchsorted(starts, offsets)]
+        slots = keys >> U64(64 - SLOT_BITS)
+        begin, size = (x[slots].astype(np.int64) for x in (self.slot_begin, self.slot_size))
+        other = np.flatnonzero(self.slot_key[slots] != keys)
+        if len(other):
+            rare, place, back = np.unique(keys[other], return_index=True, return_inverse=True)
+            at, raw = other[place], data.tobytes()
+            found = self.encode(rare, [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            begin[other], size[other] = (x[back] for x in found)
+        total = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(starts, offsets)]
 
 
 _tokenizers: dict[str, ChunkTokenizer] = {}

@@ -16,7 +16,7 @@ U64 = np.uint64
 # Odd multipliers, so that each has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 # Text bytes that a task works on at once; array steps take up to a hundred times as much memory.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 
 
