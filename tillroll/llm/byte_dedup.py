@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import KEY, bucket_count, keyed_texts, read_table
+from tillroll.llm.corpus import KEY, bucket_count, read_table, texts_by_id
 from tillroll.llm.repeats import Windows, covered_units, repeated_windows
 from tillroll.llm.textscan import text_slices
 
@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     are read side by side: the smaller start is the earlier one, equal starts are not.
     Other columns are not used.
     """
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = texts_by_id(docs, id_col, text_col)
     spans = repeated_windows(texts, Windows("byte", window, seed, within=True),
                              bucket_count(docs, text_col, bytes_per_bucket))
     empty = F.expr("cast(array() as array<struct<start: int, count: int>>)")

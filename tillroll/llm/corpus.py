@@ -37,6 +37,18 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        F.xxhash64(text).alias("twin"), text.alias("text"), *more)
 
 
+def texts_by_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
+    """Like ``keyed_texts``, but ``twin`` is 0 throughout if no two rows share an id.
+
+    Ids alone then tell rows apart, and zeros take next to no room in a shuffle.  Finding out
+    shuffles the ids only.
+    """
+    texts = keyed_texts(docs, id_col, text_col, *more)
+    if texts.groupBy("doc").count().where("count > 1").isEmpty():
+        texts = texts.withColumn("twin", F.lit(0).cast("long"))
+    return texts
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write a table to the session's checkpoint folder and read it back.
 

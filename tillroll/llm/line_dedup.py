@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import KEY, bucket_count, keyed_texts, quoted, read_table
+from tillroll.llm.corpus import KEY, bucket_count, quoted, read_table, texts_by_id
 from tillroll.llm.repeats import Windows, covered_units, repeated_windows
 from tillroll.llm.textscan import byte_table, find_words, text_slices
 
@@ -58,7 +58,7 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     ``window`` stays as it is.  A NULL text has no lines and becomes empty.  A NULL id
     counts as the largest; equal rows are not earlier than one another.
     """
-    texts = keyed_texts(docs, id_col, text_col, F.struct("*").alias("row"))
+    texts = texts_by_id(docs, id_col, text_col, F.struct("*").alias("row"))
     spans = repeated_windows(texts, Windows("line", window, window, within=True),
                              bucket_count(docs, text_col, bytes_per_bucket))
     empty = F.expr("cast(array() as array<struct<start: int, count: int>>)")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import KEY, bucket_count, keyed_texts, read_table
+from tillroll.llm.corpus import KEY, bucket_count, read_table, texts_by_id
 from tillroll.llm.repeats import Windows, covered_units, repeated_windows
 from tillroll.llm.textscan import WHITE_SPACE, byte_table, find_words, text_slices
 
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     A NULL or empty text has no words.  A NULL id counts as larger than any other.  Rows
     that share an id are not earlier than one another.  Other columns are not used.
     """
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = texts_by_id(docs, id_col, text_col)
     spans = repeated_windows(texts, Windows("word", window, seed, within=False),
                              bucket_count(docs, text_col, bytes_per_bucket))
     empty = F.expr("cast(array() as array<struct<start: int, count: int>>)")
