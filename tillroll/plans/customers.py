@@ -115,7 +115,7 @@ def rfm_segments(staging: DataFrame) -> DataFrame:
                  F.col("__m").desc() if descending else F.col("__m").asc(),
                  F.col("customer_id").asc_nulls_first()]
         positions, n, _ = number_rows(keyed, order, "__pos")
-        score = F.lit(1) + F.floor(F.lit(5) * (F.col("__pos") - 1) / F.lit(max(n, 1)))
+        score = F.lit(1) + F.floor(F.lit(5) * (F.col("__pos").cast("long") - 1) / F.lit(max(n, 1)))
         scored = scored.join(positions.select("customer_id", score.cast("int").alias(out)),
                              "customer_id")
     return scored.select("customer_id", "last_sale_date", "recency_days", "frequency",

@@ -77,13 +77,16 @@ def most_reviewed(star: Star, k: int = 10) -> DataFrame:
     return top_k(rows, desc_then_keys("product_reviews", ["product_id", "product_name"]), k)
 
 
+def _units_by_rating(star: Star) -> DataFrame:
+    return star.product_sales().groupBy("product_id", "product_name", "product_rating").agg(
+        unit_sum("sale_quantity").alias("total_sales"))
+
+
 def rating_vs_units(star: Star) -> DataFrame:
     """Units sold per product and rating, as input to a rating-versus-sales comparison."""
-    keys = ["product_id", "product_name", "product_rating"]
-    out = star.product_sales().groupBy(*keys).agg(
-        unit_sum("sale_quantity").alias("total_sales"))
-    return out.orderBy(*desc_then_keys("product_rating", ["product_id", "product_name"]),
-                       F.col("total_sales").asc_nulls_first())
+    return _units_by_rating(star).orderBy(
+        *desc_then_keys("product_rating", ["product_id", "product_name"]),
+        F.col("total_sales").asc_nulls_first())
 
 
 def rating_sales_coefficient(star: Star) -> DataFrame:
@@ -91,7 +94,7 @@ def rating_sales_coefficient(star: Star) -> DataFrame:
 
     NULL with fewer than two pairs or a constant side; never raises.
     """
-    pairs = rating_vs_units(star).select(
+    pairs = _units_by_rating(star).select(
         F.col("product_rating").cast("double").alias("x"),
         F.col("total_sales").cast("double").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())

@@ -11,7 +11,7 @@ import posixpath
 
 from pyspark.sql import SparkSession
 
-# Largest estimated size of a table the library broadcasts on its own decision.
+# Largest estimated size of a broadcast table where the session names no size in bytes.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -38,12 +38,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     """Bytes under which a side of proven size is broadcast; follows the session's threshold."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
     try:
-        value = int(str(raw).lower().rstrip("b")) if raw is not None else DEFAULT_BROADCAST_BYTES
+        text = str(raw).strip().lower().removesuffix("b") if raw is not None else str(DEFAULT_BROADCAST_BYTES)
+        unit = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}.get(text[-1:])
+        value = int(text[:-1]) * unit if unit else int(text)
     except ValueError:
         value = DEFAULT_BROADCAST_BYTES
-    if value <= 0:
-        return 0
-    return max(value, DEFAULT_BROADCAST_BYTES)
+    return max(value, 0)
 
 
 def output_root(spark: SparkSession) -> str:
