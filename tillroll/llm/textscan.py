@@ -32,10 +32,7 @@ def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tup
 
     Yields (first row, bytes, offsets); offsets has one entry more than there are rows.
     A NULL is an empty text.  A row is never cut, so one long text may exceed the size.
-    First, memory of earlier columns that Arrow has kept goes back to the machine: a
-    Python worker serves many tasks and would hold on to it.
     """
-    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
