@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, keyed_texts, quoted, read_table, stored
 from tillroll.llm.near_duplicates import LOWER
-from tillroll.llm.textscan import U64, RangeHash, byte_table, find_words, text_slices
+from tillroll.llm.textscan import U64, RangeHash, byte_table, find_words, releasing, text_slices
 
 WORD_BYTES = byte_table(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
 SPAN = pa.struct([("start", pa.int32()), ("count", pa.int32())])
@@ -175,6 +175,7 @@ class Guard:
 def find_hits(guard) -> Callable:
     """Task: the documents that hold windows of items."""
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, spans, items = [], [], []
@@ -197,6 +198,7 @@ def without_spans() -> Callable:
     """Column function: (text, spans of words) to word counts and the text without these words."""
 
     @F.arrow_udf(CLEANED)
+    @releasing
     def cut(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in parts:
             out = []

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import quoted, read_table
-from tillroll.llm.textscan import text_slices
+from tillroll.llm.textscan import releasing, text_slices
 
 SLOTS_LOG2 = 15
 ORDERS = (1, 2, 3)
@@ -52,6 +52,7 @@ def gram_slots(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
         yield slots[keep], np.concatenate([[0], np.cumsum(np.maximum(size - order + 1, 0))])
 
 
+@releasing
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task: n-gram counts of each language over a whole partition."""
     counts: dict[str, np.ndarray] = {}
@@ -107,6 +108,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language: string, score: double>")
+    @releasing
     def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for texts in parts:

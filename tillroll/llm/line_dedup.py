@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, bucket_count, quoted, read_table, texts_by_id
 from tillroll.llm.repeats import Windows, covered_units, repeated_windows
-from tillroll.llm.textscan import byte_table, find_words, text_slices
+from tillroll.llm.textscan import byte_table, find_words, releasing, text_slices
 
 LINE_BREAK = ~byte_table(b"\n")
 
@@ -20,6 +20,7 @@ def kept_lines(window: int):
     """Column function: (text, repeated windows) to line counts and the text that is left."""
 
     @F.arrow_udf("struct<n_lines: bigint, n_removed: bigint, text: string>")
+    @releasing
     def clean(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in parts:
             out = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import smallest_reachable
 from tillroll.llm.corpus import KEY, keyed_texts, quoted, read_table, stored
-from tillroll.llm.textscan import U64, WHITE_SPACE, byte_table, find_words, text_slices
+from tillroll.llm.textscan import U64, WHITE_SPACE, byte_table, find_words, releasing, text_slices
 
 SEED = 42
 LOWER = np.arange(256, dtype=np.uint8)
@@ -49,6 +49,7 @@ def majority_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def fingerprint_texts(shingle: int):
     """Task: SimHash of the word shingles of each text."""
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:

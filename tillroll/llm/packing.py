@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import quoted, read_table, stored
-from tillroll.llm.textscan import U64, WHITE_SPACE, RangeHash, byte_table, text_slices
+from tillroll.llm.textscan import U64, WHITE_SPACE, RangeHash, byte_table, releasing, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
 SLOT_BITS = 21
@@ -115,6 +115,7 @@ _tokenizers: dict[str, ChunkTokenizer] = {}
 def cut_documents(path: str, length: int, end_id: int) -> Callable:
     """Task: token pieces of each text, as bins of one member."""
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizers.get(path) or _tokenizers.setdefault(path, ChunkTokenizer(path))
         for batch in batches:
@@ -175,6 +176,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 def merge_bins(capacity: int) -> Callable:
     """Task: treat all bins of a partition as items and pack them by best fit."""
 
+    @releasing
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
         if table is None or not len(table):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, stored
 from tillroll.llm.textscan import (U64, WHITE_SPACE, RangeHash, byte_table, find_words, mix,
-                                   text_slices, window_anchors)
+                                   releasing, text_slices, window_anchors)
 
 PACKED = ("bucket int, settled boolean, anchors array<bigint>, contents array<bigint>, "
           "docs array<bigint>, twins array<bigint>, starts array<int>, counts array<int>")
@@ -166,6 +166,7 @@ def send(parts: list[Stretches], buckets: int, within: bool) -> Iterator[pa.Reco
 def stretch_scan(rule: Windows, buckets: int) -> Callable:
     """Task: cut texts into stretches."""
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, twins = (batch.column(n).to_numpy() for n in KEY)
@@ -196,6 +197,7 @@ def stretch_scan(rule: Windows, buckets: int) -> Callable:
 def window_scan(rule: Windows, buckets: int) -> Callable:
     """Task: single windows of the stretches listed with each text."""
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, twins = (batch.column(n).to_numpy() for n in KEY)

@@ -7,7 +7,8 @@ window's anchor (its smallest hash), always for a whole buffer in a few array pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,22 @@ def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tup
         row = end
 
 
+def releasing(task: Callable) -> Callable:
+    """Let a task hand Arrow's unused memory back when it ends.
+
+    Python workers outlive their tasks, and would hold the memory while later ones run.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that all bits depend on all input bits."""
     values = (values ^ (values >> U64(30))) * U64(0xBF58476D1CE4E5B9)
