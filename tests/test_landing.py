@@ -121,3 +121,11 @@ def test_inferred_types_follow_the_values(spark, odd):
     assert types["customer_email"] == "string"
     assert types["product_price"] in ("double", "string")
     assert df.count() == catalog.csv_scan_typed(spark, odd).count()
+
+
+def test_whole_numbers_beyond_bigint_stay_exact(spark):
+    rows = spark.createDataFrame([("9223372036854775807", "2147483648", "99999999999999999999"),
+                                  ("1", "2", "3")], "big string, wide string, huge string")
+    typed = landing.infer_and_cast(rows, rows.columns)
+    assert dict(typed.dtypes) == {"big": "bigint", "wide": "bigint", "huge": "string"}
+    assert {r.huge for r in typed.collect()} == {"99999999999999999999", "3"}

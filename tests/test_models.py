@@ -8,6 +8,7 @@ against a series it can recover exactly and against held-out months.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import duckdb
@@ -114,7 +115,22 @@ def test_forecast_counts_missing_months_as_zero(spark):
     assert len(out) == 12 and out[0].period_start == dt.date(2023, 1, 1)
 
 
-def test_forecast_beats_history_mean_on_held_out_year(spark, sf001):
+def test_forecast_beats_history_mean_on_held_out_year(spark):
+    # Made-up revenue for the test: a trend, a year-end peak and seeded noise.
+    noise = random.Random(5)
+    series = [(d, v + Decimal(f"{noise.gauss(0, 60):.2f}"))
+              for d, v in _series(dt.date(2018, 1, 1), 72, 1000.0, 8.0, {11: 500.0, 12: 900.0})]
+    train, held_out = series[:-12], dict(series[-12:])
+    history = spark.createDataFrame(train, "period_start date, revenue decimal(20,2)")
+    forecast = {r.period_start: r.forecast_revenue
+                for r in calendar.forecast_monthly_revenue(history, 12).collect()}
+    assert set(forecast) == set(held_out)
+    mean = sum(float(v) for _, v in train) / len(train)
+    model_err = sum(abs(forecast[d] - float(v)) for d, v in held_out.items())
+    assert model_err < 0.3 * sum(abs(mean - float(v)) for v in held_out.values())
+
+
+def test_forecast_stays_near_history_mean_where_sales_have_no_season(spark, sf001):
     history = calendar.monthly_revenue_history(
         Star.from_staging(staging_source.read_staging(spark, sf001)))
     last = history.agg(F.max("period_start")).first()[0]

@@ -10,9 +10,16 @@ import pytest
 
 from sqlcheck import assert_same_rows
 from tillroll import catalog
-from tillroll.plans import audits, calendar, customers, explore, products, stores, suppliers
+from tillroll.plans import audits, calendar, customers, explore, products, star, stores, suppliers
 
 CHECKED = [
+    (catalog.dim_customers, star.DIM_CUSTOMERS_SQL),
+    (catalog.dim_sellers, star.DIM_SELLERS_SQL),
+    (catalog.dim_stores, star.DIM_STORES_SQL),
+    (catalog.dim_suppliers, star.DIM_SUPPLIERS_SQL),
+    (catalog.dim_time, star.DIM_TIME_SQL),
+    (catalog.fact_sales, star.FACT_SALES_SQL),
+    (catalog.fact_sales_as_written, star.FACT_SALES_AS_WRITTEN_SQL),
     (catalog.dim_products, products.DIM_PRODUCTS_SQL),
     (catalog.report_top_products, products.TOP_PRODUCTS_SQL),
     (catalog.report_revenue_by_category, products.REVENUE_BY_CATEGORY_SQL),

@@ -294,7 +294,9 @@ LOG_SCHEMA = ("file_name string, landed_at timestamp, loaded_rows bigint, "
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -321,9 +323,9 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
     last, the group's entries to ``committed_files/commit_no=<n>``.  A run that stops
     between the two leaves a load folder no commit names: readers skip it, and the
     next run, which starts with the first file not yet committed, rewrites that same
-    folder.  Files are never loaded twice or skipped; a listed file waits until it has lines.  Only the group's file names
-    (at most ``files_per_commit``) reach the driver; their lines are selected with a
-    filter the Parquet scan can push down.  ``max_commits`` stops a run early.
+    folder.  Files are never loaded twice or skipped; a listed file waits until it has
+    lines.  Only the group's file names (at most ``files_per_commit``) reach the driver;
+    their lines are selected with a filter the Parquet scan can push down.  ``max_commits`` stops a run early.
 
     Returns the committed files: (file_name, landed_at, loaded_rows).
     """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import mean, money_sum
 from tillroll.plans.common import asc_keys, sql_date, sql_mean, sql_money
 from tillroll.plans.star import Star
+from tillroll.session import ensure_checkpoint_dir
 
 MONTH = ["year", "month"]
 
@@ -142,7 +143,10 @@ def forecast_monthly_revenue(history: DataFrame, horizon: int = 12) -> DataFrame
 
 def sales_forecast(star: Star, horizon: int = 12) -> DataFrame:
     """Forecast of monthly revenue for the ``horizon`` months after the last sale month."""
-    return forecast_monthly_revenue(monthly_revenue_history(star), horizon)
+    history = monthly_revenue_history(star)
+    # One row per month: kept once, so that neither the fit nor the forecast reads the sales again.
+    ensure_checkpoint_dir(history.sparkSession)
+    return forecast_monthly_revenue(history.checkpoint(eager=True), horizon)
 
 
 # ---------------------------------------------------------------- check SQL (DuckDB)

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_mdy
 from tillroll.operators.joins import SizedTable, join_sized, measure
 from tillroll.operators.numbering import number_rows
+from tillroll.plans.common import (SQL_LINKED_SALES, STORE_COLS_SQL, SUPPLIER_COLS_SQL, sql_date,
+                                   sql_numbered)
 from tillroll.schema import (CUSTOMER_ATTRS, FACT_COLUMNS, PRODUCT_ATTRS, SELLER_ATTRS,
                              STORE_ATTRS, SUPPLIER_ATTRS)
 
@@ -197,9 +199,10 @@ class Star:
                      version_key(SELLER_ATTRS).alias("seller_version"),
                      version_key(product_attrs_parsed()).alias("product_version")]
         else:
-            stores = self.dim_stores.select("store_name", "store_id")
-            suppliers = self.dim_suppliers.select("supplier_name", "supplier_id")
-            linked = s.join(stores, "store_name").join(suppliers, "supplier_name")
+            linked = join_sized(s, self._by_name(self.stores, "store"), ["store_name"],
+                                null_safe=False)
+            linked = join_sized(linked, self._by_name(self.suppliers, "supplier"),
+                                ["supplier_name"], null_safe=False)
             extra = []
         return linked.select(
             "id",
@@ -210,6 +213,11 @@ class Star:
             parse_mdy("sale_date").alias("sale_date"),
             "sale_quantity", "sale_total_price", *extra)
 
+    @staticmethod
+    def _by_name(dim: SizedTable, entity: str) -> SizedTable:
+        """Names and numbers of a dimension; its measured size stays an upper bound."""
+        return SizedTable(dim.df.select(f"{entity}_name", f"{entity}_id"), dim.rows, dim.bytes)
+
     def contract_fact(self) -> DataFrame:
         return self.fact_sales.select(*FACT_COLUMNS)
 
@@ -331,3 +339,35 @@ class Star:
                    .groupBy(*keys).agg(F.sum("sale_quantity").cast("bigint")
                                        .alias("sales_volume")))
         return self.dim_products.where(F.col("product_id").isNotNull()).join(volumes, keys)
+
+
+# ---------------------------------------------------------------- check SQL (DuckDB)
+DIM_CUSTOMERS_SQL = f"""
+SELECT DISTINCT sale_customer_id AS customer_id, {', '.join(CUSTOMER_ATTRS)} FROM sale_records
+"""
+
+DIM_SELLERS_SQL = f"""
+SELECT DISTINCT sale_seller_id AS seller_id, {', '.join(SELLER_ATTRS)} FROM sale_records
+"""
+
+DIM_STORES_SQL = sql_numbered(STORE_COLS_SQL, "store_id")
+DIM_SUPPLIERS_SQL = sql_numbered(SUPPLIER_COLS_SQL, "supplier_id")
+
+DIM_TIME_SQL = f"""
+SELECT DISTINCT d AS sale_date, year(d) AS year, month(d) AS month, day(d) AS day,
+       quarter(d) AS quarter, weekofyear(d) AS week
+FROM (SELECT {sql_date('sale_date')} AS d FROM sale_records)
+"""
+
+_FACT_COLUMNS_SQL = f"""
+id, sale_customer_id AS customer_id, sale_seller_id AS seller_id, sale_product_id AS product_id,
+store_id, supplier_id, {sql_date('sale_date')} AS sale_date, sale_quantity, sale_total_price
+"""
+
+FACT_SALES_SQL = f"{SQL_LINKED_SALES} SELECT {_FACT_COLUMNS_SQL} FROM linked"
+
+FACT_SALES_AS_WRITTEN_SQL = f"""
+SELECT {_FACT_COLUMNS_SQL} FROM sale_records
+JOIN (SELECT store_name, store_id FROM ({DIM_STORES_SQL})) USING (store_name)
+JOIN (SELECT supplier_name, supplier_id FROM ({DIM_SUPPLIERS_SQL})) USING (supplier_name)
+"""

@@ -243,8 +243,9 @@ def infer_and_cast(records: DataFrame, columns: list[str]) -> DataFrame:
     """Guess each text column's type from all its values and cast it.
 
     One aggregation counts, per column, the non-NULL values that are not integers,
-    not within the int range, and not decimal numbers; a column becomes ``int``,
-    ``bigint`` or ``double`` when every value fits, otherwise it stays text.
+    not within the int or bigint range, and not decimal numbers; a column becomes ``int``,
+    ``bigint`` or ``double`` when every value fits, otherwise it stays text.  So do whole
+    numbers beyond bigint, which no double could hold exactly.
     """
     checks = []
     for c in columns:
@@ -253,6 +254,8 @@ def infer_and_cast(records: DataFrame, columns: list[str]) -> DataFrame:
             F.count(F.when(v.isNotNull() & ~v.rlike(INT_PATTERN), 1)).alias(f"{c}__not_int"),
             F.count(F.when(v.rlike(INT_PATTERN) & v.try_cast("int").isNull(), 1))
             .alias(f"{c}__wide"),
+            F.count(F.when(v.rlike(INT_PATTERN) & v.try_cast("bigint").isNull(), 1))
+            .alias(f"{c}__huge"),
             F.count(F.when(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN), 1))
             .alias(f"{c}__not_num"),
             F.count(v).alias(f"{c}__n"),
@@ -260,7 +263,7 @@ def infer_and_cast(records: DataFrame, columns: list[str]) -> DataFrame:
     stats = records.agg(*checks).collect()[0].asDict()
     out = []
     for c in columns:
-        if stats[f"{c}__n"] == 0:
+        if stats[f"{c}__n"] == 0 or stats[f"{c}__huge"]:
             out.append(F.col(c))
         elif stats[f"{c}__not_int"] == 0:
             out.append(F.col(c).try_cast("bigint" if stats[f"{c}__wide"] else "int").alias(c))
