@@ -19,7 +19,6 @@ CHECKED = [
     (catalog.dim_suppliers, star.DIM_SUPPLIERS_SQL),
     (catalog.dim_time, star.DIM_TIME_SQL),
     (catalog.fact_sales, star.FACT_SALES_SQL),
-    (catalog.fact_sales_as_written, star.FACT_SALES_AS_WRITTEN_SQL),
     (catalog.dim_products, products.DIM_PRODUCTS_SQL),
     (catalog.report_top_products, products.TOP_PRODUCTS_SQL),
     (catalog.report_revenue_by_category, products.REVENUE_BY_CATEGORY_SQL),
@@ -88,3 +87,8 @@ def test_matches_sql_on_odd_rows(spark, odd, query, sql):
 @pytest.mark.parametrize(("query", "sql"), CHECKED, ids=IDS)
 def test_matches_sql_at_small_scale(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
+
+
+def test_sales_linked_by_name_match_sql(spark, sf0001):
+    # Names are shared by many stores, so larger tables give millions of rows.
+    assert_same_rows(catalog.fact_sales_as_written(spark, sf0001), star.FACT_SALES_AS_WRITTEN_SQL, sf0001)
