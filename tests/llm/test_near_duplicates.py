@@ -55,6 +55,15 @@ def test_equals_plain_reading(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(low.values()))
 
 
+def test_groups_without_an_id_of_their_own(spark):
+    """The texts are made up for the test."""
+    rows = [(None, "red apples fall early"), (None, "the night train was late"), (None, "the night train was late"),
+            (5, "a quiet harbour town"), (5, "seven long green ladders")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(3)
+    kept = [(r.doc_id, r.text) for r in keep_first_of_groups(docs).collect()]
+    assert sorted(kept, key=str) == sorted(set(rows), key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 

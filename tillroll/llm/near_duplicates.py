@@ -109,9 +109,10 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     and repeats counted; a shorter text is one run.  Texts without a word (NULL included)
     have fingerprint zero and are linked like any other.
 
-    Returns one row for each input row: ``id``, ``doc``, ``twin``, ``bits`` (bigint) and
-    ``component_id``, the smallest id that is linked, itself included.  NULL ids are passed
-    over there unless the group has no other.
+    Returns one row for each input row: ``id``, ``doc``, ``twin``, ``bits`` (bigint), ``root``
+    (one fingerprint of the group, by which groups are told apart) and ``component_id``, the
+    smallest id that is linked, itself included.  NULL ids are passed over there unless the
+    group has no other, so groups can share a ``component_id`` if ids are missing or repeated.
     """
     prints = stored(keyed_texts(docs, id_col, text_col)
                     .mapInArrow(fingerprint_texts(shingle), "id bigint, doc bigint, twin bigint, bits bigint"))
@@ -119,18 +120,17 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     linked = smallest_reachable(close_pairs(distinct, max_bits)).withColumnRenamed("node", "bits")
     rooted = stored(distinct.join(linked, "bits", "left").select("bits", "low", F.coalesce("root", "bits").alias("root")))
     lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    return prints.join(rooted.join(lowest, "root").select("bits", "component_id"), "bits")
+    return prints.join(rooted.join(lowest, "root").select("bits", "root", "component_id"), "bits")
 
 
 def keep_first_of_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The input with one document of each near-duplicate group: that of the smallest id.
 
-    Of rows that share this id, one stays.
+    Of a group's rows that share this id, one stays.  Groups without an id keep one row each.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits)
-    chosen = (groups.groupBy(F.coalesce("component_id", "doc").alias("component"))
-              .agg(F.min(F.struct(*KEY)).alias("first")).select("first.*"))
+    chosen = groups.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
     rows = keyed_texts(docs, id_col, text_col, F.struct("*").alias("row"))
     kept = rows.join(chosen, KEY).select(*KEY, "row").dropDuplicates(KEY)
     return kept.select(*(F.col(f"row.{quoted(c)}").alias(c) for c in docs.columns))
