@@ -17,13 +17,17 @@ from tillroll.llm.corpus import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those of which no language is more likely than not.
+    """Drop documents without a letter and those that are unlike every known language.
 
-    The model learns from the documents' own language labels.
+    The model learns from the documents' own language labels.  A document goes if it fits them
+    far worse than labelled texts of its most likely language and about its length do.  Where
+    there are too few of those to tell, it stays.
     """
     predict = language.language_of(spark, language.fit_language_model(docs))
-    found = docs.select(F.struct("*").alias("row"), predict(F.col("text")).alias("found"))
-    kept = found.where((F.col("found.language") != language.UNDETERMINED) & (F.col("found.score") > 0.5))
+    lowest = language.lowest_fits(spark, docs)
+    found = docs.select(F.struct("*").alias("row"), "text", predict(F.col("text")).alias("found"))
+    kept = found.where((F.col("found.language") != language.UNDETERMINED)
+                       & (F.col("found.fit") >= lowest(F.col("found.language"), F.col("text"))))
     return kept.select("row.*")
 
 

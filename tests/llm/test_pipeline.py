@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, keep_known_languages
 
 
 def test_stages_on_odd_rows(spark, sf0001, tmp_path):
@@ -30,3 +32,14 @@ def test_stages_on_odd_rows(spark, sf0001, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in STAGES:
         assert stage(spark, empty, sf0001).count() == 0
+
+
+def test_only_unknown_languages_go(spark, sf001):
+    """Spanish is made an unknown language for the test; the short texts are made up."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    known = docs.where("lang <> 'es'")
+    short = spark.createDataFrame([(-1, "No", None, "x", 2), (-2, "a", None, "x", 1), (-3, "Of an", None, "x", 5)], docs.schema)
+    unknown = docs.where("lang = 'es' and length(text) > 500").withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(spark, known.unionByName(short).unionByName(unknown), sf001).select("doc_id")
+    assert known.unionByName(short).join(kept, "doc_id", "left_anti").count() == 0
+    assert unknown.count() > 50 and unknown.join(kept, "doc_id").count() == 0

@@ -16,6 +16,8 @@ from tillroll.llm.textscan import releasing, text_slices
 SLOTS_LOG2 = 15
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
+# Lengths in characters at which the fit of known texts is measured.
+SIZES = (1, 4, 16, 64, 256, 1024)
 # ASCII letters in lower case; every other ASCII character counts as a space.
 FOLDED = np.arange(128, dtype=np.uint32)
 FOLDED[65:91] += 32
@@ -100,34 +102,43 @@ def fit_language_model(docs: DataFrame, *, text_col: str = "text", language_col:
 
 
 def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
-    """Column function: text to ``struct<language, score>``.
+    """Column function: text to ``struct<language, score, fit>``.
 
-    ``score`` is the model's probability of the language, between 0 and 1.  A NULL text or one
-    without a letter is ``und`` with score 0, and so is every text if the model knows no language.
+    ``score`` is the model's probability of the language, between 0 and 1, given that the text
+    is in one of those it knows.  ``fit`` tells whether it is: the mean log probability of an
+    n-gram in the language that has it most often, so that mixed texts fit too.  A NULL text or one without a letter is
+    ``und`` with score 0 and no fit, and so is every text if the model knows no language.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<language: string, score: double>")
+    @F.arrow_udf("struct<language: string, score: double, fit: double>")
     @releasing
     def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
+        highest = model.weights.max(axis=1)
         for texts in parts:
-            best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+            best, score, fit = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for _, data, offsets in text_slices(texts):
                 total = np.tile(model.prior, (len(offsets) - 1, 1))
+                grams, likely = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
                 for slots, first in gram_slots(data, offsets):
                     some = np.diff(first) > 0
+                    grams += np.diff(first)
                     if some.any():
+                        likely[some] += np.add.reduceat(highest[slots], first[:-1][some], dtype=np.float64)
                         for i in range(len(model.languages)):
                             total[some, i] += np.add.reduceat(model.weights[:, i][slots], first[:-1][some], dtype=np.float64)
                 chance = np.exp(total - total.max(axis=1, keepdims=True))
                 best.append(total.argmax(axis=1))
+                fit.append(likely / np.maximum(grams, 1))
                 score.append(1 / chance.sum(axis=1))
             names = pa.array(model.languages, pa.string()).take(pa.array(np.concatenate(best)))
-            yield pa.StructArray.from_arrays([names, pa.array(np.concatenate(score))], names=["language", "score"])
+            yield pa.StructArray.from_arrays([names, pa.array(np.concatenate(score)), pa.array(np.concatenate(fit))],
+                                             names=["language", "score", "fit"])
 
     def column(text: Column) -> Column:
-        none = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        none = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"),
+                        F.lit(None).cast("double").alias("fit"))
         if not model.languages:
             return none
         has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
@@ -136,6 +147,38 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
     return column
 
 
+def size_class(text: Column) -> Column:
+    """The largest of ``SIZES`` that a text reaches."""
+    return F.greatest(*(F.when(F.length(text) >= size, size) for size in SIZES), F.lit(0))
+
+
+def lowest_fits(spark: SparkSession, docs: DataFrame, *, text_col: str = "text",
+                language_col: str = "lang", fewest: int = 20) -> Callable[[Column, Column], Column]:
+    """Column function: language and text to the lowest ``fit`` to expect of such a text.
+
+    A third of the labelled texts is held out of learning, and the fit of their beginnings is
+    measured at each of ``SIZES``, as short texts vary more.  The limit lies ten times as far
+    below the median as the lowest tenth does: far enough for texts full of numbers or
+    capitals, while other languages mostly lie lower still.  It is minus infinity where
+    fewer than ``fewest`` texts were measured.
+    """
+    text = F.col(quoted(text_col)).cast("string")
+    known = docs.select(text.alias("text"), F.col(quoted(language_col)).cast("string").alias("label"),
+                        (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("held_out")).dropna()
+    predict = language_of(spark, fit_language_model(known.where("not held_out"), language_col="label"))
+    begun = (known.where("held_out").select("label", F.substring("text", 1, SIZES[-1]).alias("text"))
+             .select("*", F.explode(F.array(*map(F.lit, SIZES))).alias("size")).where("length(text) >= size"))
+    found = predict(F.col("text").substr(F.lit(1), F.col("size")))
+    spread = (begun.select("label", "size", F.when(found.language == F.col("label"), found.fit).alias("fit"))
+              .groupBy("label", "size")
+              .agg(F.count("fit").alias("n"), F.percentile_approx("fit", [0.1, 0.5], 10000).alias("fits")))
+    measured = spread.where(F.col("n") >= fewest).select("label", "size", "fits").collect()  # a few for each language
+    limits = {f"{size} {label}": 10 * low - 9 * middle for label, size, (low, middle) in measured}
+    table = F.create_map(*(F.lit(x) for pair in {"": float("-inf"), **limits}.items() for x in pair))
+    return lambda language, text: F.coalesce(
+        F.try_element_at(table, F.concat_ws(" ", size_class(text), language)), F.lit(float("-inf")))
+
+
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document.
 
