@@ -10,7 +10,7 @@ import pytest
 
 from sqlcheck import assert_same_rows
 from tillroll import catalog
-from tillroll.plans import audits, calendar, customers, explore, products, star, stores, suppliers
+from tillroll.plans import audits, calendar, customers, explore, products, star, stores, subtotals, suppliers
 
 CHECKED = [
     (catalog.dim_customers, star.DIM_CUSTOMERS_SQL),
@@ -33,6 +33,11 @@ CHECKED = [
     (catalog.node_top_product, products.TOP_PRODUCTS_BY_REVENUE_SQL),
     (catalog.kv_top_products, products.RANKED_TOP_PRODUCTS_SQL),
     (catalog.rating_band_sales, products.RATING_BAND_SALES_SQL),
+    (catalog.product_companions, products.PRODUCT_COMPANIONS_SQL),
+    (catalog.product_price_history, products.PRICE_HISTORY_SQL),
+    (catalog.customer_cohort_retention, customers.COHORT_RETENTION_SQL),
+    (catalog.edge_customer_product, customers.CUSTOMER_PRODUCT_EDGES_SQL),
+    (catalog.revenue_subtotals, subtotals.REVENUE_SUBTOTALS_SQL),
     (catalog.report_top_customers, customers.TOP_CUSTOMERS_SQL),
     (catalog.report_customers_by_country, customers.CUSTOMERS_BY_COUNTRY_SQL),
     (catalog.report_customer_avg_order, customers.CUSTOMER_AVG_ORDER_SQL),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import jobs
 from tillroll.plans import (audits, calendar, customers, explore, products, stores,
-                            suppliers)
+                            subtotals, suppliers)
 from tillroll.plans.star import Star
 from tillroll.schema import FACT_COLUMNS
 from tillroll.session import output_root
@@ -116,6 +116,14 @@ def kv_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.ranked_top_products(star(spark, folder))
 
 
+def product_companions(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_companions(staging(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return products.price_history(staging(spark, folder))
+
+
 def rating_band_sales(spark: SparkSession, folder: str) -> DataFrame:
     return products.rating_band_sales(star(spark, folder))
 
@@ -157,6 +165,14 @@ def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> Da
     return customers.approx_customers_by_country(star(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(staging(spark, folder))
+
+
+def edge_customer_product(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_product_edges(staging(spark, folder))
+
+
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_segments(staging(spark, folder))
 
@@ -190,6 +206,10 @@ def mart_time(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.mart_time(star(spark, folder))
 
 
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return subtotals.revenue_subtotals(staging(spark, folder))
+
+
 def revenue_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.revenue_period_comparison(star(spark, folder), "month")
 

@@ -6,11 +6,11 @@ customer values, so a customer whose name or country changed heads one group per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_mdy
-from tillroll.functions.measures import mean, money_sum
+from tillroll.functions.measures import mean, money_sum, unit_sum
 from tillroll.operators.numbering import number_rows
 from tillroll.plans.common import desc_then_keys, sql_date, sql_mean, sql_money, top_k, with_rank
 from tillroll.plans.star import Star
@@ -181,6 +181,43 @@ def customer_segments(staging: DataFrame, k: int = 4, seed: int = 7,
         F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v).alias("distance_sq"))
 
 
+# ---------------------------------------------------------------- behaviour over time
+def cohort_retention(staging: DataFrame) -> DataFrame:
+    """How many customers buy again in each month after their first one, and what they spend.
+
+    Customers whose first dated sale falls in the same month form a cohort.  Sales without a
+    customer id or a valid date are left out.  Sales shrink to one row for each customer and
+    month first, so no later step meets a single sale.
+    """
+    month = F.trunc(parse_mdy("sale_date"), "month")
+    active = (staging.select(F.col("sale_customer_id").alias("customer"), month.alias("month"), "sale_total_price")
+              .dropna(subset=["customer", "month"]).groupBy("customer", "month")
+              .agg(money_sum("sale_total_price").alias("revenue")))
+    cohort = F.min("month").over(Window.partitionBy("customer"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    months = (active.withColumn("cohort_month", cohort)
+              .groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), money_sum("revenue").alias("revenue")))
+    # Every customer is active in the first month, which thus tells the size of the cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return months.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def customer_product_edges(staging: DataFrame) -> DataFrame:
+    """One purchase relationship for each customer and product, as an edge of the graph target.
+
+    Sales without a valid date count, but do not move the first and last date.
+    """
+    day = parse_mdy("sale_date")
+    return (staging.where("sale_customer_id is not null and sale_product_id is not null")
+            .groupBy(F.col("sale_customer_id").alias("customer_id"), F.col("sale_product_id").alias("product_id"))
+            .agg(F.count(F.lit(1)).alias("purchase_count"), unit_sum("sale_quantity").alias("total_quantity"),
+                 money_sum("sale_total_price").alias("total_spent"), F.min(day).alias("first_sale_date"),
+                 F.max(day).alias("last_sale_date")))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 _CUSTOMER_ROWS = "FROM sale_records WHERE sale_customer_id IS NOT NULL"
 
@@ -258,3 +295,22 @@ SELECT customer_id, last_sale_date, recency_days, frequency, monetary,
        customer_id) - 1) / n) AS INTEGER) AS m_score
 FROM b
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH sales AS (SELECT sale_customer_id AS c, CAST(date_trunc('month', {sql_date('sale_date')}) AS DATE) AS m,
+                      sale_total_price AS paid FROM sale_records
+               WHERE sale_customer_id IS NOT NULL AND {sql_date('sale_date')} IS NOT NULL),
+firsts AS (SELECT c, min(m) AS cohort_month FROM sales GROUP BY c),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT c) AS active_customers, count(DISTINCT c) / cohort_size AS retention,
+       {sql_money('paid')} AS revenue
+FROM sales JOIN firsts USING (c) JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
+"""
+
+CUSTOMER_PRODUCT_EDGES_SQL = f"""
+SELECT sale_customer_id AS customer_id, sale_product_id AS product_id, count(*) AS purchase_count,
+       CAST(sum(sale_quantity) AS BIGINT) AS total_quantity, {sql_money('sale_total_price')} AS total_spent,
+       min({sql_date('sale_date')}) AS first_sale_date, max({sql_date('sale_date')}) AS last_sale_date
+FROM sale_records WHERE sale_customer_id IS NOT NULL AND sale_product_id IS NOT NULL GROUP BY ALL
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mean, money_sum, rating_band, unit_sum
+from tillroll.operators.companions import top_companions
+from tillroll.operators.runs import equal_runs
 from tillroll.plans.common import (asc_keys, desc_then_keys, sql_date, sql_mean, sql_money,
                                    top_k, with_rank)
 from tillroll.plans.star import Star
@@ -149,6 +151,30 @@ def order_value_quantiles(staging: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[2].alias("p99"))
 
 
+def product_companions(staging: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` others that most of its buyers also bought.
+
+    ``buyer_share`` is the share of the product's buyers who bought the companion too.  All
+    customers count, however many products they bought.
+    """
+    found = top_companions(staging, "sale_customer_id", "sale_product_id", k)
+    return found.select(
+        F.col("item").alias("product_id"), "position", F.col("companion").alias("companion_id"),
+        F.col("common").alias("common_customers"), (F.col("common") / F.col("baskets")).alias("buyer_share"))
+
+
+def price_history(staging: DataFrame) -> DataFrame:
+    """One row for each period in which the received records of a product keep one list price.
+
+    A price that comes back after another one starts a new period.
+    """
+    priced = staging.select(F.col("sale_product_id").alias("product_id"), F.col("product_price").alias("price"),
+                            "received_at").dropna()
+    return equal_runs(priced, "product_id", "received_at", "price").select(
+        "product_id", "price", F.col("first").alias("valid_from"), F.col("next_first").alias("valid_to"),
+        F.col("before").alias("previous_price"), F.col("rows").alias("sale_rows"))
+
+
 # ---------------------------------------------------------------- check SQL (DuckDB)
 _PRODUCT_ROWS = "FROM sale_records WHERE sale_product_id IS NOT NULL"
 
@@ -273,3 +299,31 @@ SELECT {_SQL_BAND} AS rating_category,
 {_PRODUCT_ROWS}
 GROUP BY 1
 """
+
+PRODUCT_COMPANIONS_SQL = """
+WITH bought AS (SELECT DISTINCT sale_customer_id AS c, sale_product_id AS p FROM sale_records
+                WHERE sale_customer_id IS NOT NULL AND sale_product_id IS NOT NULL),
+buyers AS (SELECT p, count(*) AS n FROM bought GROUP BY p),
+pairs AS (SELECT a.p AS product_id, b.p AS companion_id, count(*) AS common_customers
+          FROM bought a JOIN bought b ON a.c = b.c AND a.p <> b.p GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id
+                        ORDER BY common_customers DESC, companion_id) AS INTEGER) AS position,
+       companion_id, common_customers, common_customers / n AS buyer_share
+FROM pairs JOIN buyers ON p = product_id QUALIFY position <= 10
+"""
+
+PRICE_HISTORY_SQL = """
+WITH marked AS (
+    SELECT sale_product_id AS product_id, product_price AS price, received_at,
+           lag(product_price) OVER w IS DISTINCT FROM product_price AS new
+    FROM sale_records WHERE sale_product_id IS NOT NULL AND product_price IS NOT NULL
+    WINDOW w AS (PARTITION BY sale_product_id ORDER BY received_at, product_price)),
+numbered AS (
+    SELECT *, sum(new::INTEGER) OVER (PARTITION BY product_id ORDER BY received_at, price
+                                      ROWS UNBOUNDED PRECEDING) AS period FROM marked),
+periods AS (SELECT product_id, period, min(price) AS price, min(received_at) AS valid_from, count(*) AS sale_rows
+            FROM numbered GROUP BY product_id, period)
+SELECT product_id, price, valid_from, lead(valid_from) OVER w AS valid_to, lag(price) OVER w AS previous_price,
+       sale_rows
+FROM periods WINDOW w AS (PARTITION BY product_id ORDER BY period)
+"""
