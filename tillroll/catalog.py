@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import jobs
 from tillroll.plans import (audits, calendar, customers, explore, products, stores,
-                            subtotals, suppliers)
+                            subtotals, suppliers, verify)
 from tillroll.plans.star import Star
 from tillroll.schema import FACT_COLUMNS
 from tillroll.session import output_root
 from tillroll.sinks.databases import kv_encode as kv_encode_rows
+from tillroll.sinks.versions import current_version, replace_version
 from tillroll.sources import landing
 from tillroll.sources import staging as staging_source
 from tillroll.streaming import landing as landing_stream
@@ -360,76 +361,92 @@ def landing_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs
-def _job_folder(spark: SparkSession, folder: str, job: str, run: str | None = None) -> str:
-    """Output folder of one run of a job on the tables of ``folder``.
+def job_place(spark: SparkSession, folder: str, job: str) -> str:
+    """Where a job keeps its output for the tables of ``folder``; the same for every run.
 
-    Every call has a folder of its own, so runs never replace what another one still reads.
-    A caller that names its ``run`` gets the same folder again and can resume there.  The full
-    input path is part of the name: inputs in folders of equal name stay apart.
+    The full input path is part of the name: inputs in folders of equal name stay apart.
     """
     path = posixpath.normpath(folder)
     tag = f"{posixpath.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    return posixpath.join(output_root(spark), tag, job, run or uuid.uuid4().hex)
+    return posixpath.join(output_root(spark), tag, job)
+
+
+def _job_folder(spark: SparkSession, folder: str, job: str, run: str | None) -> str:
+    """Folder of one run of a job that appends; naming the same ``run`` again resumes it."""
+    return posixpath.join(job_place(spark, folder, job), run or uuid.uuid4().hex)
 
 
 def job_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
-    result = jobs.ingest_landed(spark, landing_lines(spark, folder),
-                                _job_folder(spark, folder, "ingest"))
-    return result.per_file
+    return replace_version(spark, job_place(spark, folder, "ingest"), lambda root: jobs.ingest_landed(
+        spark, landing_lines(spark, folder), root).per_file)
 
 
 def job_build_star(spark: SparkSession, folder: str) -> DataFrame:
-    _, counts = jobs.build_star(staging(spark, folder),
-                                _job_folder(spark, folder, "star"))
-    return counts
+    return replace_version(spark, job_place(spark, folder, "star"),
+                           lambda root: jobs.build_star(staging(spark, folder), root)[1])
 
 
 def _persisted_star(spark: SparkSession, folder: str) -> Star:
-    built, _ = jobs.build_star(staging(spark, folder), _job_folder(spark, folder, "star"))
-    return built
+    return replace_version(spark, job_place(spark, folder, "star"),
+                           lambda root: jobs.build_star(staging(spark, folder), root)[0])
+
+
+def job_verify_star(spark: SparkSession, folder: str) -> DataFrame:
+    job_build_star(spark, folder)
+    return verify.verify_star(staging_source.star_scan(spark, current_version(spark, job_place(spark, folder, "star"))))
 
 
 def job_publish_columnar(spark: SparkSession, folder: str) -> DataFrame:
-    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
-    return jobs.publish_columnar(_persisted_star(spark, folder), targets.columnar)
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "published_tables"), lambda root: jobs.publish_columnar(
+        built, jobs.Targets.files_under(root).columnar))
 
 
 def job_publish_wide_column(spark: SparkSession, folder: str) -> DataFrame:
-    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
-    return jobs.publish_wide_column(_persisted_star(spark, folder), targets.wide_column)
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "published_keyed"), lambda root: jobs.publish_wide_column(
+        built, jobs.Targets.files_under(root).wide_column))
 
 
 def job_publish_documents(spark: SparkSession, folder: str) -> DataFrame:
-    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
-    return jobs.publish_documents(_persisted_star(spark, folder), targets.document)
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "published_documents"), lambda root: jobs.publish_documents(
+        built, jobs.Targets.files_under(root).document))
 
 
 def job_publish_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
-    return jobs.publish_graph_nodes(_persisted_star(spark, folder), targets.graph)
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "published_nodes"), lambda root: jobs.publish_graph_nodes(
+        built, jobs.Targets.files_under(root).graph))
 
 
 def job_publish_key_value(spark: SparkSession, folder: str) -> DataFrame:
-    targets = jobs.Targets.files_under(_job_folder(spark, folder, "published"))
-    return jobs.publish_key_value(_persisted_star(spark, folder), targets.key_value)
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "published_records"), lambda root: jobs.publish_key_value(
+        built, jobs.Targets.files_under(root).key_value))
 
 
 def job_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    root = _job_folder(spark, folder, "full_refresh")
-    return jobs.full_refresh(staging(spark, folder), posixpath.join(root, "star"),
-                             jobs.Targets.files_under(posixpath.join(root, "published")))
+    return replace_version(spark, job_place(spark, folder, "full_refresh"), lambda root: jobs.full_refresh(
+        staging(spark, folder), posixpath.join(root, "star"),
+        jobs.Targets.files_under(posixpath.join(root, "published"))))
+
+
+def job_refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return replace_version(spark, job_place(spark, folder, "landing_refresh"), lambda root: jobs.refresh_from_landing(
+        spark, staging(spark, folder), landing_lines(spark, folder), landing_files(spark, folder), root))
 
 
 def report_file_export(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.export_report_files(_persisted_star(spark, folder),
-                                    _job_folder(spark, folder, "report_files"))
+    built = _persisted_star(spark, folder)
+    return replace_version(spark, job_place(spark, folder, "report_files"),
+                           lambda root: jobs.export_report_files(built, root))
 
 
 def staging_replace_redelivered(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.replace_redelivered(
-        spark, staging(spark, folder), landing_lines(spark, folder),
-        landing_files(spark, folder),
-        posixpath.join(_job_folder(spark, folder, "merged_staging"), "sale_records.parquet"))
+    return replace_version(spark, job_place(spark, folder, "merged_staging"), lambda root: jobs.replace_redelivered(
+        spark, staging(spark, folder), landing_lines(spark, folder), landing_files(spark, folder),
+        staging_source.table_path(root, "sale_records")))
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

@@ -7,24 +7,30 @@ write; database targets report the rows counted while writing.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from tillroll.functions.dates import parse_mdy
+from tillroll.functions.measures import money_sum
+from tillroll.operators.numbering import number_rows
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
 from tillroll.plans.star import Star
 from tillroll.sinks.databases import (document_sink, duplicate_key_rows, graph_node_sink,
                                       kv_records)
 from tillroll.sinks.targets import Target, file_target, read_back, write
+from tillroll.sinks.versions import read_or_empty
 from tillroll.sources import landing
 from tillroll.sources.staging import STAR_TABLES, table_path
 from tillroll.streaming.landing import landed_batch
 
+logger = logging.getLogger(__name__)
+
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
@@ -82,6 +88,7 @@ def ingest_landed(spark: SparkSession, lines: DataFrame, root: str) -> IngestRes
                     "file_name", F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
                     F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows")))
     total = staged.count()
+    logger.info("loaded %d records into %s", total, staging_path)
     return IngestResult(staging_path, quarantine_path, per_file, total)
 
 
@@ -246,24 +253,23 @@ def export_report_files(star: Star, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- staging merge
-def landed_with_arrival(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Accepted landed records with ``received_at`` = their file's landing time."""
-    typed = landing.csv_scan_typed(lines)
+def landed_with_arrival(typed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Typed landed records with ``received_at`` = their file's landing time."""
     arrival = manifest.select(F.col("file_name").alias("source_file"),
                               F.col("landed_at").alias("received_at"))
     return typed.join(arrival, "source_file", "left")
 
 
-def merge_redelivered(staging: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Staging rows of files not landed again, plus every landed record.
+def merge_redelivered(staging: DataFrame, typed: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Staging rows of files not landed again, plus every landed record (``typed``).
 
     A landed file replaces all staged rows of the same file name; new files are
     appended.  Landed dates are written back as M/d/yyyy text so that the merged table
     keeps the staging schema.
     """
     landed_files = lines.select(F.col("file_name").alias("source_file")).distinct()
-    kept = staging.join(landed_files, "source_file", "left_anti")
-    landed = landed_with_arrival(lines, manifest)
+    kept = staging.join(landed_files, "source_file", "left_anti").select(*staging.columns)
+    landed = landed_with_arrival(typed, manifest)
     as_text = {c: F.date_format(c, "M/d/yyyy") for c in
                ("sale_date", "product_release_date", "product_expiry_date")}
     landed = landed.withColumns(as_text).select(*staging.columns)
@@ -281,37 +287,65 @@ def merge_summary(merged: DataFrame) -> DataFrame:
 def replace_redelivered(spark: SparkSession, staging: DataFrame, lines: DataFrame,
                         manifest: DataFrame, target_path: str) -> DataFrame:
     """Write the merged staging table to ``target_path`` and summarize it per source file."""
-    merge_redelivered(staging, lines, manifest).write.mode("overwrite").parquet(target_path)
+    merged = merge_redelivered(staging, landing.csv_scan_typed(lines), lines, manifest)
+    merged.write.mode("overwrite").parquet(target_path)
     return merge_summary(spark.read.parquet(target_path))
 
 
+def _by_month(staging: DataFrame, side: str) -> DataFrame:
+    month = F.trunc(parse_mdy("sale_date"), "month").alias("period_start")
+    return staging.groupBy(month).agg(F.count(F.lit(1)).alias(f"rows_{side}"),
+                                      money_sum("sale_total_price").alias(f"revenue_{side}"))
+
+
+def changed_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months whose number of sales or revenue differs between two states of the staging table.
+
+    Sales without a valid date form one group with a NULL ``period_start``.
+    """
+    sides = _by_month(before, "before").unionByName(_by_month(after, "after"), allowMissingColumns=True)
+    months = sides.groupBy("period_start").agg(
+        F.coalesce(F.max("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
+        F.coalesce(F.max("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"),
+        F.max("revenue_before").alias("revenue_before"), F.max("revenue_after").alias("revenue_after"))
+    changed = (F.col("rows_before") != F.col("rows_after")) | ~F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    change = F.coalesce("revenue_after", F.lit(0)) - F.coalesce("revenue_before", F.lit(0))
+    return months.where(changed).withColumn("revenue_change", change.cast("decimal(20,2)"))
+
+
+def refresh_from_landing(spark: SparkSession, staging: DataFrame, lines: DataFrame, manifest: DataFrame,
+                         root: str) -> DataFrame:
+    """Take newly landed exports all the way into the reports; returns the months that changed.
+
+    Under ``root``: the landed records and the rejected ones (``landed``), the merged staging
+    table (``sale_records.parquet``), the star built from it and the five report sets.  The
+    landed text is parsed once.
+    """
+    landed = ingest_landed(spark, lines, posixpath.join(root, "landed"))
+    merged_path = table_path(root, "sale_records")
+    merge_redelivered(staging, spark.read.parquet(landed.staging_path), lines, manifest).drop(
+        "__from_landing").write.mode("overwrite").parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    full_refresh(merged, posixpath.join(root, "star"), Targets.files_under(posixpath.join(root, "published")))
+    return changed_months(staging, merged)
+
 
 # ---------------------------------------------------------------- resumable ingest
 LOG_SCHEMA = ("file_name string, landed_at timestamp, loaded_rows bigint, "
               "commit_no int")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def committed_files(spark: SparkSession, root: str) -> DataFrame:
     """The durable record of committed files: one row per file, with its commit number."""
-    return _read_or_empty(spark, posixpath.join(root, "committed_files"), LOG_SCHEMA)
+    return read_or_empty(spark, posixpath.join(root, "committed_files"), LOG_SCHEMA)
 
 
 def committed_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows of committed loads only; a load folder without a commit is not read."""
-    try:
-        data = spark.read.parquet(posixpath.join(root, "staging"))
-    except AnalysisException:
-        return spark.createDataFrame([], "source_file string")
     done = committed_files(spark, root).select(F.col("commit_no").alias("load_no")).distinct()
+    if done.isEmpty():
+        return spark.createDataFrame([], "source_file string")
+    data = spark.read.parquet(posixpath.join(root, "staging"))
     return data.join(done, "load_no", "left_semi").drop("load_no")
 
 
@@ -324,21 +358,22 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
     between the two leaves a load folder no commit names: readers skip it, and the
     next run, which starts with the first file not yet committed, rewrites that same
     folder.  Files are never loaded twice or skipped; a listed file waits until it has
-    lines.  Only the group's file names (at most ``files_per_commit``) reach the driver;
-    their lines are selected with a filter the Parquet scan can push down.  ``max_commits`` stops a run early.
+    lines.  The files to load are listed and numbered once a run.  Only one group's file
+    names (at most ``files_per_commit``) reach the driver at a time; their lines are selected
+    with a filter the Parquet scan can push down.  ``max_commits`` stops a run early.
 
     Returns the committed files: (file_name, landed_at, loaded_rows).
     """
-    done = 0
-    while max_commits is None or done < max_commits:
-        log = committed_files(spark, root)
-        commit_no = (log.agg(F.max("commit_no")).first()[0] or 0) + 1
-        group = (manifest.select("file_name", "landed_at")
-                 .join(lines.select("file_name").distinct(), "file_name", "left_semi")
-                 .join(log.select("file_name"), "file_name", "left_anti")
-                 .orderBy("landed_at", "file_name").limit(files_per_commit).collect())
-        if not group:
-            break
+    log = committed_files(spark, root)
+    last = log.agg(F.coalesce(F.max("commit_no"), F.lit(0))).scalar()
+    waiting = (manifest.select("file_name", "landed_at")
+               .join(lines.select("file_name").distinct(), "file_name", "left_semi")
+               .join(log.select("file_name"), "file_name", "left_anti"))
+    waiting, count, _ = number_rows(waiting, ["landed_at", "file_name"], "place")
+    commits = -(-count // files_per_commit)
+    for done in range(commits if max_commits is None else min(commits, max_commits)):
+        commit_no = last + done + 1
+        group = waiting.where(F.ceil(F.col("place") / files_per_commit) == done + 1).collect()
         names = [r["file_name"] for r in group]
         files = spark.createDataFrame([(r["file_name"], r["landed_at"]) for r in group],
                                       "file_name string, landed_at timestamp")
@@ -353,5 +388,4 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
                            F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows")))
         entries.coalesce(1).write.mode("overwrite").parquet(
             posixpath.join(root, "committed_files", f"commit_no={commit_no}"))
-        done += 1
     return committed_files(spark, root).select("file_name", "landed_at", "loaded_rows")

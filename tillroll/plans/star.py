@@ -87,13 +87,16 @@ def _dim_products(staging: DataFrame, with_links: bool) -> DataFrame:
     return dim
 
 
+def calendar_parts(date: str) -> list[Column]:
+    """Year, month, day, quarter and ISO week of a date column."""
+    d = F.col(date)
+    return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
+            F.quarter(d).alias("quarter"), F.weekofyear(d).alias("week")]
+
+
 def dim_time_of(dates: DataFrame) -> DataFrame:
     """Calendar parts of every distinct date in column ``sale_date``; ISO week beside year."""
-    d = F.col("sale_date")
-    return dates.select("sale_date").distinct().select(
-        "sale_date",
-        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
-        F.quarter(d).alias("quarter"), F.weekofyear(d).alias("week"))
+    return dates.select("sale_date").distinct().select("sale_date", *calendar_parts("sale_date"))
 
 
 def numbered_dimension(staging: DataFrame, attrs: list[str], id_col: str) -> SizedTable:
@@ -187,7 +190,7 @@ class Star:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        """Fact rows; in exact mode with the three version keys after the contract columns."""
+        """Fact rows; in exact mode with the five version keys after the contract columns."""
         stored = self._stored("fact_sales")
         if stored is not None:
             return stored
@@ -197,7 +200,9 @@ class Star:
             linked = join_sized(linked, self.suppliers, SUPPLIER_ATTRS, null_safe=True)
             extra = [version_key(CUSTOMER_ATTRS).alias("customer_version"),
                      version_key(SELLER_ATTRS).alias("seller_version"),
-                     version_key(product_attrs_parsed()).alias("product_version")]
+                     version_key(product_attrs_parsed()).alias("product_version"),
+                     version_key(STORE_ATTRS).alias("store_version"),
+                     version_key(SUPPLIER_ATTRS).alias("supplier_version")]
         else:
             linked = join_sized(s, self._by_name(self.stores, "store"), ["store_name"],
                                 null_safe=False)
