@@ -2,9 +2,9 @@
 
 Counting every phrase of a large corpus would shuffle most of its text.  A phrase can only be
 frequent if its parts are, so lengths are counted one after another, and each pass leaves out
-phrases with a part that is rare.  What is known to be frequent is kept as a table of bits of
-fixed size, in which a rare phrase may be taken for a frequent one but never the other way
-round.  The last pass counts what is left exactly.
+phrases with a part that is rare.  These passes sort and merge short keys instead of phrases, and
+keep what is frequent as a table of bits of fixed size.  In it, a rare phrase may be taken for a
+frequent one but never the other way round.  The last pass counts what is left exactly.
 
 The counts are then laid out twice: by the beginning of each phrase and by its end.  A sort-merge
 join reads either layout in step with the counts of the parts, which gives the counts on the left, on the
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import quoted, read_table, stored
+from tillroll.llm.corpus import bucket_count, quoted, read_table, stored
 from tillroll.llm.textscan import U64, RangeHash, byte_table, find_words, releasing, text_slices
 
 BREAKS = byte_table(b".,;:!?\n\v\f\r")
@@ -29,8 +29,10 @@ WORD_BYTES = ~(BREAKS | byte_table(b" \t"))
 UNKNOWN = "und"
 TABLE_BITS = 26
 SLICE_BYTES = 1 << 20
-KEYS = "key bigint, n bigint"
-PHRASES = "lang string, phrase string, words int, " + KEYS
+KEYS_AT_ONCE = 4_000_000
+BUCKET_BYTES = 16 << 20
+PACKED = "bucket bigint, keys binary, counts binary"
+PHRASES = "lang string, phrase string, words int, key bigint, n bigint"
 
 
 class PhraseText:
@@ -70,44 +72,99 @@ def listed(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> U64(6)] >> (slot & U64(63))) & U64(1) == 1
 
 
-def phrase_scan(lengths: range, frequent: dict[int, Broadcast], spelled: bool) -> Callable:
-    """Task: count phrases of ``lengths`` words whose known parts are frequent, slice by slice."""
+def promising(text: PhraseText, words: int, salt: np.ndarray, frequent: dict[int, Broadcast]) -> np.ndarray:
+    """First words of all phrases of so many words that may be frequent, by what is known."""
+    begin = np.flatnonzero(text.left >= words)
+    if words in frequent:
+        return begin[listed(frequent[words].value, text.keys(begin, words, salt))]
+    if words - 1 in frequent:
+        table = frequent[words - 1].value
+        begin = begin[listed(table, text.keys(begin, words - 1, salt))]
+        begin = begin[listed(table, text.keys(begin + 1, words - 1, salt))]
+    return begin
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, PhraseText, np.ndarray]]:
+    for batch in batches:
+        salts = batch.column("salt").to_numpy().view(U64)
+        for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+            yield batch, row, PhraseText(data, offsets), salts[row:row + len(offsets) - 1]
+
+
+def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys and add up the counts of equal ones."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[begin], np.add.reduceat(counts[order], begin) if len(begin) else counts
+
+
+def key_scan(words: int, frequent: dict[int, Broadcast], buckets: int) -> Callable:
+    """Task: keys of all promising phrases of so many words, sorted and packed by bucket."""
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(parts)
+        keys, counts = merged(keys, np.ones(len(keys), np.uint32))
+        bucket = (keys >> U64(32)) * U64(buckets) >> U64(32)
+        begin = np.flatnonzero(np.diff(bucket, prepend=U64(buckets)))
+        ends = np.append(begin[1:], len(keys))
+        pack = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(begin.tolist(), ends.tolist())], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[begin].astype(np.int64)), pack(keys.astype("<u4")), pack(counts.astype("<u4"))],
+            names=["bucket", "keys", "counts"])
+
+    @releasing
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for _, _, text, salt in slices(batches):
+            parts.append(text.keys(promising(text, words, salt, frequent), words, salt))
+            held += len(parts[-1])
+            if held >= KEYS_AT_ONCE:
+                yield packed(parts)
+                parts, held = [], 0
+        if held:
+            yield packed(parts)
+
+    return scan
+
+
+def frequent_keys(fewest: int) -> Callable:
+    """Task: merge the sorted keys of a bucket and keep those that are frequent."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        joined = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), "<u4")
+        keys, counts = merged(joined("keys"), joined("counts").astype(np.int64))
+        return pa.table([keys[counts >= fewest].astype(np.int64)], names=["key"])
+
+    return merge
+
+
+def spelled_scan(lengths: range, frequent: dict[int, Broadcast]) -> Callable:
+    """Task: the promising phrases of ``lengths`` words themselves, counted slice by slice."""
 
     @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            salts = batch.column("salt").to_numpy().view(U64)
-            for row, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                text = PhraseText(data, offsets)
-                salt = salts[row:row + len(offsets) - 1]
-                for words in lengths:
-                    begin = np.flatnonzero(text.left >= words)
-                    if words in frequent:
-                        begin = begin[listed(frequent[words].value, text.keys(begin, words, salt))]
-                    elif words - 1 in frequent:
-                        table = frequent[words - 1].value
-                        begin = begin[listed(table, text.keys(begin, words - 1, salt))]
-                        begin = begin[listed(table, text.keys(begin + 1, words - 1, salt))]
-                    keys, place, n = np.unique(text.keys(begin, words, salt), return_index=True, return_counts=True)
-                    begin = begin[place]
-                    columns = [pa.array(keys.view(np.int64)), pa.array(n)]
-                    if spelled:
-                        columns = [batch.column("lang").take(pa.array(row + text.text[begin])), text.phrases(begin, words),
-                                   pa.array(np.full(len(begin), words, np.int32)), *columns]
-                    yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in (PHRASES if spelled else KEYS).split(", ")])
+        for batch, row, text, salt in slices(batches):
+            for words in lengths:
+                begin = promising(text, words, salt, frequent)
+                keys, place, n = np.unique(text.keys(begin, words, salt), return_index=True, return_counts=True)
+                begin = begin[place]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lang").take(pa.array(row + text.text[begin])), text.phrases(begin, words),
+                     pa.array(np.full(len(begin), words, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
+                    names=["lang", "phrase", "words", "key", "n"])
 
     return scan
 
 
-def bit_table(counts: DataFrame, fewest: int) -> Broadcast:
-    """Table of ``2 ** TABLE_BITS`` bits, with those of all keys counted ``fewest`` times set."""
+def bit_table(keys: DataFrame) -> Broadcast:
+    """Table of ``2 ** TABLE_BITS`` bits, with those of all given keys set."""
     slot = F.col("key").bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
-    cells = (counts.where(F.col("n") >= fewest)
-             .groupBy(F.shiftright(slot, 6).alias("cell"))
+    cells = (keys.groupBy(F.shiftright(slot, 6).alias("cell"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), U64)
     table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(U64)
-    return counts.sparkSession.sparkContext.broadcast(table)
+    return keys.sparkSession.sparkContext.broadcast(table)
 
 
 def phrase_counts(docs: DataFrame, *, text_col: str = "text", language_col: str = "lang", longest: int = 3,
@@ -122,14 +179,15 @@ def phrase_counts(docs: DataFrame, *, text_col: str = "text", language_col: str
                         F.xxhash64(language).alias("salt")).where("text <> ''")
 
     def spelled(lengths: range, frequent: dict[int, Broadcast]) -> DataFrame:
-        return texts.mapInArrow(phrase_scan(lengths, frequent, True), PHRASES).groupBy("lang", "phrase", "words").agg(
+        return texts.mapInArrow(spelled_scan(lengths, frequent), PHRASES).groupBy("lang", "phrase", "words").agg(
             F.sum("n").alias("n"), F.first("key").alias("key"))
 
     words = stored(spelled(range(1, 2), {}))
-    frequent = {1: bit_table(words, fewest)}
-    for length in range(2, longest):
-        keys = texts.mapInArrow(phrase_scan(range(length, length + 1), frequent, False), KEYS)
-        frequent[length] = bit_table(keys.groupBy("key").agg(F.sum("n").alias("n")), fewest)
+    frequent = {1: bit_table(words.where(F.col("n") >= fewest))}
+    buckets = bucket_count(docs, text_col, BUCKET_BYTES)
+    for length in range(2, longest + 1):
+        packed = texts.mapInArrow(key_scan(length, frequent, buckets), PACKED)
+        frequent[length] = bit_table(packed.groupBy("bucket").applyInArrow(frequent_keys(fewest), "key bigint"))
     phrases = stored(spelled(range(2, longest + 1), frequent).where(F.col("n") >= fewest))
     return words.drop("key"), phrases.drop("key")
 
