@@ -178,18 +178,18 @@ def phrase_counts(docs: DataFrame, *, text_col: str = "text", language_col: str
     texts = docs.select(F.col(quoted(text_col)).cast("string").alias("text"), language.alias("lang"),
                         F.xxhash64(language).alias("salt")).where("text <> ''")
 
-    def spelled(lengths: range, frequent: dict[int, Broadcast]) -> DataFrame:
+    def spelled(lengths: range, frequent: dict[int, Broadcast], *more: Column) -> DataFrame:
         return texts.mapInArrow(spelled_scan(lengths, frequent), PHRASES).groupBy("lang", "phrase", "words").agg(
-            F.sum("n").alias("n"), F.first("key").alias("key"))
+            F.sum("n").alias("n"), *more)
 
-    words = stored(spelled(range(1, 2), {}))
+    words = stored(spelled(range(1, 2), {}, F.first("key").alias("key")))
     frequent = {1: bit_table(words.where(F.col("n") >= fewest))}
     buckets = bucket_count(docs, text_col, BUCKET_BYTES)
     for length in range(2, longest + 1):
         packed = texts.mapInArrow(key_scan(length, frequent, buckets), PACKED)
         frequent[length] = bit_table(packed.groupBy("bucket").applyInArrow(frequent_keys(fewest), "key bigint"))
     phrases = stored(spelled(range(2, longest + 1), frequent).where(F.col("n") >= fewest))
-    return words.drop("key"), phrases.drop("key")
+    return words.drop("key"), phrases
 
 
 def closeness(a: str, l: str, r: str) -> Column:
