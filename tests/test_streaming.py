@@ -159,8 +159,19 @@ def test_listed_files_wait_until_their_lines_arrive(spark, odd, tmp_path):
     assert jobs.ingest_in_order(spark, manifest, lines, root).count() == whole
 
     source, sink, ckpt = (str(tmp_path / p) for p in ("manifest", "sink", "ckpt"))
-    for available, listed in ((early, manifest), (lines, manifest.limit(0))):
-        listed.coalesce(1).write.mode("append").parquet(source)
+    manifest.coalesce(1).write.parquet(source)
+
+    def run(available):
         stream = landing_stream.manifest_stream(spark, source)
         landing_stream.start_landing_ingest(stream, lambda: available, sink, ckpt).awaitTermination()
+
+    run(early)
+    assert landing_stream.read_ingested(spark, sink).where(F.col("source_file") == late).isEmpty()
+    run(lines)  # the manifest has no new row
     assert _rows(landing_stream.read_ingested(spark, sink)) == _rows(_expected_ingest(spark, odd))
+    # The first batch runs again, as after a stop before it was marked done.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    for _ in range(2):
+        run(lines)
+        assert _rows(landing_stream.read_ingested(spark, sink)) == _rows(_expected_ingest(spark, odd))

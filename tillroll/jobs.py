@@ -365,7 +365,7 @@ def ingest_in_order(spark: SparkSession, manifest: DataFrame, lines: DataFrame,
     Returns the committed files: (file_name, landed_at, loaded_rows).
     """
     log = committed_files(spark, root)
-    last = log.agg(F.coalesce(F.max("commit_no"), F.lit(0))).scalar()
+    last = log.agg(F.coalesce(F.max("commit_no"), F.lit(0))).first()[0]
     waiting = (manifest.select("file_name", "landed_at")
                .join(lines.select("file_name").distinct(), "file_name", "left_semi")
                .join(log.select("file_name"), "file_name", "left_anti"))

@@ -10,6 +10,11 @@ before running it and marks it done only after the sink write returns.  A batch
 that was running when the job stopped is therefore replayed with the same id and the
 same files, and each batch writes its own ``batch=<id>`` folder in overwrite mode,
 so a replay replaces its earlier attempt instead of adding to it.
+
+A file may be listed before its lines arrive.  Before a batch loads anything it notes beside the
+sink which files it will load and which have to wait; a replay keeps to that note.  Every start of the
+stream first loads the waiting files whose lines have come since, whether or not the manifest
+has new rows.
 """
 
 from __future__ import annotations
@@ -21,11 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sinks.versions import read_or_empty
 from tillroll.sources.landing import csv_scan_typed
 
 MANIFEST_SCHEMA = ("file_name string, landed_at timestamp, declared_rows int, "
                    "sender string")
 BATCH_COLUMN = "batch"
+# One note for each load: a batch is load 0 of its number, later loads of waiting files follow.
+# The row without a file name tells that a note is complete, also where no file is listed.
+NOTE_SCHEMA = "batch bigint, load int, file_name string, landed_at timestamp, loaded boolean"
 
 
 def manifest_stream(spark: SparkSession, source: str,
@@ -57,27 +66,26 @@ def start_landing_ingest(manifest: DataFrame, lines: Callable[[], DataFrame], si
                          processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest: every micro-batch of ``manifest`` lands under ``sink``.
 
-    ``lines`` opens the landed lines; it is called in each micro-batch, so that files landed
-    since the stream began are seen.  Listed files that have no lines yet are kept beside
-    ``sink`` and tried again in the next micro-batch.
+    ``lines`` opens the landed lines; it is called for each load, so that files landed since the
+    stream began are seen.  Listed files that have no lines yet are loaded by a later batch or at
+    the next start, each once.
 
     ``available_now`` processes what has landed and stops; otherwise the query keeps
     running, triggered every ``processing_time``.
     """
 
-    spark = manifest.sparkSession
-    waiting = f"{sink.rstrip('/')}-waiting"
+    load_waiting_files(manifest.sparkSession, lines(), sink)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("file_name", "landed_at").dropDuplicates(["file_name"])
-        if batch_id:
-            files = files.unionByName(spark.read.schema(files.schema).parquet(f"{waiting}/{batch_id - 1}"))
-            files = files.dropDuplicates(["file_name"])
+        notes = read_notes(batch.sparkSession, sink)
+        note = notes.where((F.col("batch") == batch_id) & (F.col("load") == 0))
         landed = lines()
-        landed_batch(files, landed).write.mode("overwrite").parquet(
+        if note.isEmpty():
+            files = batch.select("file_name", "landed_at").unionByName(
+                waiting_files(notes.where(F.col("batch") < batch_id))).dropDuplicates(["file_name"])
+            note = write_note(files, landed, sink, batch_id, 0)
+        landed_batch(note.where("loaded"), landed).write.mode("overwrite").parquet(
             posixpath.join(sink, f"{BATCH_COLUMN}={batch_id}"))
-        (files.join(landed.select("file_name").distinct(), "file_name", "left_anti")
-         .write.mode("overwrite").parquet(f"{waiting}/{batch_id}"))
 
     writer = (manifest.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -88,6 +96,51 @@ def start_landing_ingest(manifest: DataFrame, lines: Callable[[], DataFrame], si
     return writer.start()
 
 
+def read_notes(spark: SparkSession, sink: str) -> DataFrame:
+    return read_or_empty(spark, f"{sink.rstrip('/')}-notes", NOTE_SCHEMA)
+
+
+def waiting_files(notes: DataFrame) -> DataFrame:
+    """Files that the last of the given notes leaves waiting."""
+    last = notes.agg(F.max(F.struct("batch", "load")).alias("last"))
+    return (notes.join(F.broadcast(last), F.struct("batch", "load") == F.col("last"))
+            .where("file_name is not null and not loaded").select("file_name", "landed_at"))
+
+
+def write_note(files: DataFrame, lines: DataFrame, sink: str, batch: int, load: int) -> DataFrame:
+    """Note for each file whether it has lines and is loaded now; returns the note as written."""
+    spark = files.sparkSession
+    arrived = lines.select("file_name").distinct().withColumn("loaded", F.lit(True))
+    noted = files.join(arrived, "file_name", "left").select(
+        "file_name", "landed_at", F.coalesce("loaded", F.lit(False)).alias("loaded"))
+    complete = spark.range(1).select(F.lit(False).alias("loaded"))
+    # A single file appears as a whole or not at all.
+    (noted.unionByName(complete, allowMissingColumns=True).coalesce(1)
+     .write.mode("overwrite").parquet(f"{sink.rstrip('/')}-notes/batch={batch}/load={load}"))
+    return read_notes(spark, sink).where((F.col("batch") == batch) & (F.col("load") == load))
+
+
+def load_waiting_files(spark: SparkSession, lines: DataFrame, sink: str) -> None:
+    """Load the listed files whose lines have arrived since the last batch.
+
+    The rows are written before the note that lists them, into a folder which a run that stopped
+    in between writes again.
+    """
+    notes = read_notes(spark, sink)
+    last = notes.agg(F.max(F.struct("batch", "load")).alias("last")).select("last.*").first()
+    if last["batch"] is None:
+        return
+    waiting = waiting_files(notes)
+    ready = waiting.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    if ready.isEmpty():
+        return
+    ready = spark.createDataFrame(ready.toArrow())
+    load = last["load"] + 1
+    landed_batch(ready, lines).write.mode("overwrite").parquet(
+        posixpath.join(sink, f"{BATCH_COLUMN}={last['batch']}-{load}"))
+    write_note(waiting, lines.join(ready.select("file_name"), "file_name", "left_semi"), sink, last["batch"], load)
+
+
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The staging rows the stream has appended so far (its batch folders, unioned)."""
     return spark.read.parquet(sink).drop(BATCH_COLUMN)
