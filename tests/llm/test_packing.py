@@ -21,13 +21,15 @@ def made_rows() -> list[tuple]:
     parts = ["word", " ", "  ", "\n", "é", "à b", "x y", " ", "日本 語", "it's", "'s", "12", "! ", "<|endoftext|>",
              "\t", " \n ", "🙂", "\u0085", "q\x1fz", "Ä", " '", "a", "b c d", "　k"]
     rows = [(i, "".join(draw.choice(parts) for _ in range(draw.choice([1, 5, 60, 300, 2500])))) for i in range(150)]
-    return rows + [(None, None), (None, "ab"), (3, "twice"), (3, "twice"), (900, ""), (901, "long text " * 9000)]
+    # Short texts that fit beside the longer ones.
+    rows += [(1000 + i, "".join(draw.choice(parts) for _ in range(draw.randint(1, 120)))) for i in range(400)]
+    return rows + [(None, None), (None, "ab"), (3, "twice"), (3, "twice"), (900, ""), (901, "long text " * 9000),
+                   *((902 + i, text) for i, text in enumerate(["ab<|endoftext|>cd", "a  <|endoftext|> b<|endoftext", "|>x"]))]
 
 
 def test_pieces_and_sequences(spark):
     rows = made_rows()
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoder.encode_special_tokens = True
     want = []
     for doc, text in rows:
         ids = encoder.encode(text or "", add_special_tokens=False).ids + [2]

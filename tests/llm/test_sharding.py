@@ -32,5 +32,18 @@ def test_balance_groups_and_slots(spark):
     assert all(len(h) == 1 for text, h in homes.items() if text != "hot text")
 
 
+def test_a_group_that_fits_in_a_shard_stays_whole(spark):
+    rows = [(i, f"text number {i}") for i in range(4000)]
+    rows += [(5000 + i, f"copy number {i % 3}") for i in range(3 * 600)]
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
+    got = assign_shards(docs, 6).collect()
+    homes, size = defaultdict(set), defaultdict(int)
+    for r in got:
+        homes[r.id % 3 if r.id >= 5000 else None].add(r.shard)
+        size[r.shard] += r.size
+    assert all(len(homes[(5000 + i) % 3]) == 1 for i in range(3))
+    assert max(size.values()) < 1.05 * min(size.values())
+
+
 def test_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA), 4).count() == 0

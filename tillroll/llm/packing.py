@@ -29,7 +29,7 @@ class ChunkTokenizer:
 
     Byte-level vocabularies always start a new token at a single space between two visible
     characters, after a single line break, and at a mark that follows a letter.  A text may
-    be cut there without changing its ids.
+    be cut there without changing its ids, except inside a special token that it spells out.
 
     Some hash bits of a chunk name its slot.  The first short chunk to come keeps the slot, and
     early chunks are mostly common ones.  The others are encoded once for each call, so memory
@@ -41,7 +41,7 @@ class ChunkTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_file(path)
-        self.encoder.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.encoder.get_added_tokens_decoder().values()]
         self.space = byte_table(WHITE_SPACE + bytes([28, 29, 30, 31]))
         self.digit = byte_table(b"0123456789")
         self.letter = byte_table(bytes([*range(65, 91), *range(97, 123)]))
@@ -62,6 +62,12 @@ class ChunkTokenizer:
         cut[1:-1] = (data[1:-1] == 32) & before[:-2] & after[2:]
         cut[1:] |= visible[1:] & ~self.letter[data[1:]] & ~self.digit[data[1:]] & self.letter[data[:-1]]
         cut[2:] |= visible[2:] & (data[1:-1] == 10) & before[:-2]
+        raw = data.tobytes()
+        for token in self.special:
+            at = raw.find(token)
+            while at >= 0:
+                cut[at + 1:at + len(token)] = False
+                at = raw.find(token, at + len(token))
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(cut)
 
@@ -218,7 +224,8 @@ def pack_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     piece: ``id``, ``piece``, ``start`` (ids before it), ``length``, ``ids_crc32`` (of its ids
     as little-endian 32-bit integers), ``sequence_id`` and ``offset`` (place there).
 
-    A NULL or empty text is ``end_id`` alone.  Equal rows are packed each for itself.  Other
+    A text that spells out a special token gets that token's id there.  A NULL or empty text is
+    ``end_id`` alone.  Equal rows are packed each for itself.  Other
     columns are not used.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -31,7 +31,7 @@ def assign_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_
     """Give every row a shard from 0 to ``shards - 1`` and a place there.
 
     Rows with equal texts form a group and share a shard, unless the group alone outweighs
-    half a shard; then it is cut by a hash of the id.  Groups of over half a parcel's fair
+    a whole shard; then it is cut by a hash of the id.  Groups of over half a parcel's fair
     weight are placed each for itself and the others in hashed parcels.  However large the
     input, about seven times ``shards * parcels_per_shard`` parcels are placed at most.
 
@@ -53,7 +53,7 @@ def assign_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_
     weight = F.greatest(*(F.col(d) / float(t) for d, t in zip(DIMENSIONS, total)))
     # No more than 6 * parcels groups can pass this bound, so their list may be broadcast.
     large = (groups.where(weight > 0.5 / parcels)
-             .select("group", F.when(weight > 0.5 / shards, F.ceil(weight * 2 * shards)).otherwise(1).alias("cuts")))
+             .select("group", F.when(weight > 1 / shards, F.ceil(weight * 2 * shards)).otherwise(1).alias("cuts")))
     placed = rows.join(F.broadcast(large), "group", "left").select(
         "id", "size", "text_crc32", "tokens", F.col("cuts").isNotNull().alias("alone"),
         F.when(F.col("cuts").isNull(), F.pmod("group", F.lit(parcels))).otherwise(F.col("group")).alias("parcel"),
