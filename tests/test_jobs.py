@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows
 from tillroll import catalog, jobs
 from tillroll.functions.dates import parse_mdy
-from tillroll.plans import publish, verify
+from tillroll.plans import history, publish, verify
 from tillroll.plans.star import Star
 from tillroll.sinks import targets
 from tillroll.sinks.versions import current_version, replace_version, superseded_versions
@@ -89,3 +89,12 @@ def test_refresh_lists_the_months_that_changed(spark, odd):
     assert star_scan(spark, f"{root}/star")["fact_sales"].count() == merged.count()
     rejected = spark.read.parquet(f"{root}/landed/quarantine")
     assert _rows(rejected) == _rows(catalog.ingest_quarantine(spark, odd))
+
+
+def test_sales_know_only_versions_that_had_arrived(spark, odd, sf0001):
+    for folder in (odd, sf0001):
+        assert_same_rows(catalog.job_build_history_star(spark, folder), history.LINKED_SALES_SQL, folder)
+    root = current_version(spark, catalog.job_place(spark, odd, "history_star"))
+    versions = spark.read.parquet(f"{root}/product_versions.parquet")
+    assert versions.where("known_until <= known_at").isEmpty()
+    assert versions.count() == versions.select("product_id", "known_at").distinct().count()

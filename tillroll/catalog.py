@@ -396,6 +396,11 @@ def job_verify_star(spark: SparkSession, folder: str) -> DataFrame:
     return verify.verify_star(staging_source.star_scan(spark, current_version(spark, job_place(spark, folder, "star"))))
 
 
+def job_build_history_star(spark: SparkSession, folder: str) -> DataFrame:
+    return replace_version(spark, job_place(spark, folder, "history_star"),
+                           lambda root: jobs.build_history_star(staging(spark, folder), root))
+
+
 def job_publish_columnar(spark: SparkSession, folder: str) -> DataFrame:
     built = _persisted_star(spark, folder)
     return replace_version(spark, job_place(spark, folder, "published_tables"), lambda root: jobs.publish_columnar(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_mdy
 from tillroll.functions.measures import money_sum
 from tillroll.operators.numbering import number_rows
+from tillroll.plans import history
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
 from tillroll.plans.star import Star
@@ -111,6 +112,19 @@ def build_star(staging: DataFrame, root: str, link: str = "exact") -> tuple[Star
     return Star.from_tables(stored, link=link), counts
 
 
+def build_history_star(staging: DataFrame, root: str) -> DataFrame:
+    """Write dated product and customer versions and the sales linked to them; returns the sales."""
+    spark = staging.sparkSession
+    stored = {}
+    for name, versions in (("product_versions", history.product_versions(staging)),
+                           ("customer_versions", history.customer_versions(staging))):
+        versions.write.mode("overwrite").parquet(table_path(root, name))
+        stored[name] = spark.read.parquet(table_path(root, name))
+    sales = history.linked_sales(history.sales_of(staging), stored["product_versions"], stored["customer_versions"])
+    sales.write.mode("overwrite").parquet(table_path(root, "sales"))
+    return spark.read.parquet(table_path(root, "sales"))
+
+
 # ---------------------------------------------------------------- report sets
 def publish_plain(star: Star, pubs: Sequence[Publication], target: Target,
                   label: str, count_col: str, sink=None) -> DataFrame:
