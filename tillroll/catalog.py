@@ -244,6 +244,10 @@ def mart_store(spark: SparkSession, folder: str) -> DataFrame:
     return stores.mart_store(star(spark, folder))
 
 
+def likely_same_stores(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.likely_same_stores(star(spark, folder))
+
+
 def node_store_performance(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_performance(star(spark, folder))
 
