@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows
 from tillroll import catalog, jobs
 from tillroll.functions.dates import parse_mdy
-from tillroll.plans import history, publish, verify
+from tillroll.plans import history, publish, reconcile, verify
 from tillroll.plans.star import Star
 from tillroll.sinks import targets
 from tillroll.sinks.versions import current_version, replace_version, superseded_versions
@@ -98,3 +98,16 @@ def test_sales_know_only_versions_that_had_arrived(spark, odd, sf0001):
     versions = spark.read.parquet(f"{root}/product_versions.parquet")
     assert versions.where("known_until <= known_at").isEmpty()
     assert versions.count() == versions.select("product_id", "known_at").distinct().count()
+
+
+def test_published_revenue_adds_up(spark, odd):
+    got = catalog.job_reconcile_reports(spark, odd)
+    assert_same_rows(got.select("target", "published_name", "left_out_revenue"), reconcile.LEFT_OUT_SQL, odd)
+    staged = catalog.staging(spark, odd)
+    total = staged.agg(F.sum("sale_total_price")).first()[0]
+    assert {r["stored_revenue"] + r["left_out_revenue"] for r in got.collect()} == {total}
+    root = current_version(spark, catalog.job_place(spark, odd, "full_refresh"))
+    stored = jobs.Targets.files_under(f"{root}/published")
+    # The published reports no longer fit once a sale is gone.
+    with pytest.raises(reconcile.UnexplainedRevenueError, match="StorePerformance"):
+        jobs.reconcile_reports(staged.where(F.col("sale_total_price") != staged.select(F.max("sale_total_price")).scalar()), stored)

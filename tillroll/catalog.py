@@ -441,6 +441,12 @@ def job_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         jobs.Targets.files_under(posixpath.join(root, "published"))))
 
 
+def job_reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    job_full_refresh(spark, folder)
+    root = current_version(spark, job_place(spark, folder, "full_refresh"))
+    return jobs.reconcile_reports(staging(spark, folder), jobs.Targets.files_under(posixpath.join(root, "published")))
+
+
 def job_refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     return replace_version(spark, job_place(spark, folder, "landing_refresh"), lambda root: jobs.refresh_from_landing(
         spark, staging(spark, folder), landing_lines(spark, folder), landing_files(spark, folder), root))

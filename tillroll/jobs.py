@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_mdy
 from tillroll.functions.measures import money_sum
 from tillroll.operators.numbering import number_rows
-from tillroll.plans import history
+from tillroll.plans import history, reconcile
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
 from tillroll.plans.star import Star
@@ -253,6 +253,16 @@ def full_refresh(staging: DataFrame, star_root: str, targets: Targets) -> DataFr
     return out
 
 
+def reconcile_reports(staging: DataFrame, targets: Targets) -> DataFrame:
+    """Read the complete reports back from all five targets and compare their revenue with the sales."""
+    spark = staging.sparkSession
+    # Amounts in JSON documents are exact decimals, not floating-point numbers.
+    documents = replace(targets.document, options={**targets.document.options, "prefersDecimal": "true"})
+    targets = replace(targets, document=documents)
+    return reconcile.reconcile(staging, {(report.target, report.name): read_back(
+        spark, getattr(targets, report.target), report.name) for report in reconcile.COMPLETE_REPORTS})
+
+
 def export_report_files(star: Star, folder: str) -> DataFrame:
     """Every distinct published report written to ``folder/<query>`` as Parquet.
 
