@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import jobs
-from tillroll.plans import (audits, calendar, customers, explore, products, stores,
+from tillroll.plans import (audits, calendar, customers, explore, products, returns, stores,
                             subtotals, suppliers, verify)
 from tillroll.plans.star import Star
 from tillroll.schema import FACT_COLUMNS
@@ -182,6 +182,10 @@ def customer_segments_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segments(staging(spark, folder))
 
 
+def customer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.customer_return_forecast(staging(spark, folder))
+
+
 # ---------------------------------------------------------------- time
 def report_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.monthly_trends(star(spark, folder))
@@ -385,6 +389,11 @@ def job_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
         spark, landing_lines(spark, folder), root).per_file)
 
 
+def job_conform_staging(spark: SparkSession, folder: str) -> DataFrame:
+    return replace_version(spark, job_place(spark, folder, "conformed_staging"),
+                           lambda root: jobs.conform_staging(staging(spark, folder), root))
+
+
 def job_build_star(spark: SparkSession, folder: str) -> DataFrame:
     return replace_version(spark, job_place(spark, folder, "star"),
                            lambda root: jobs.build_star(staging(spark, folder), root)[1])

@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_mdy
 from tillroll.functions.measures import money_sum
 from tillroll.operators.numbering import number_rows
-from tillroll.plans import history, reconcile
+from tillroll.plans import conform, history, reconcile
+from tillroll.plans.audits import staging_latest_records
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
 from tillroll.plans.star import Star
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sinks.databases import (document_sink, duplicate_key_rows, graph_node_sink,
                                       kv_records)
 from tillroll.sinks.targets import Target, file_target, read_back, write
 from tillroll.sinks.versions import read_or_empty
 from tillroll.sources import landing
-from tillroll.sources.staging import STAR_TABLES, table_path
+from tillroll.sources.staging import STAR_TABLES, read_table, table_path
 from tillroll.streaming.landing import landed_batch
 
 logger = logging.getLogger(__name__)
@@ -93,6 +95,22 @@ def ingest_landed(spark: SparkSession, lines: DataFrame, root: str) -> IngestRes
     return IngestResult(staging_path, quarantine_path, per_file, total)
 
 
+def conform_staging(staging: DataFrame, root: str) -> DataFrame:
+    """Write the current staging records in one form for reporting under ``root``; returns them reread.
+
+    Settled and tidied records are stored first, because spellings are counted over all of them
+    before any can be changed.
+    """
+    spark = staging.sparkSession
+    tidied_path = posixpath.join(root, "tidied_records")
+    conform.tidy_records(staging_latest_records(staging)).write.parquet(tidied_path)
+    tidied = spark.read.parquet(tidied_path)
+    ensure_checkpoint_dir(spark)
+    changes = conform.spelling_changes(tidied, conform.SPELLED_COLUMNS).checkpoint()
+    conform.unify_spelling(tidied, changes).write.parquet(table_path(root, "sale_records"))
+    return read_table(spark, root, "sale_records")
+
+
 # ---------------------------------------------------------------- star
 def build_star(staging: DataFrame, root: str, link: str = "exact") -> tuple[Star, DataFrame]:
     """Write the seven star tables under ``root`` (replacing them) and reopen them.
