@@ -61,6 +61,22 @@ def test_small_chunks_give_the_same_records(spark, odd):
     assert a == b
 
 
+def test_unclosed_field_runs_to_the_end_of_its_file(spark):
+    # made-up lines for the test
+    lines = _lines_df(spark, {"a": ["h", 'x,"1', "", 'y",z', "w", 'v,"2', "u", "\ufeff"], "b": ['"', '"", "', " ", "t"]})
+    for chunk in (1, 2, 100):
+        got = landing.csv_records(lines, chunk).orderBy("file_name", "line_no").collect()
+        assert [tuple(r) for r in got] == [
+            ("a", 1, 1, "h"), ("a", 2, 3, 'x,"1\n\ny",z'), ("a", 5, 1, "w"), ("a", 6, 3, 'v,"2\nu\n\ufeff'),
+            ("b", 1, 2, '"\n"", "'), ("b", 4, 1, "t")]
+
+
+def test_lines_are_looked_up_where_they_are(spark, sf001, capsys):
+    landing.csv_records(catalog.landing_lines(spark, sf001)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def _lines_df(spark, files: dict[str, list[str]]):
     rows = [(name, i + 1, line) for name, ls in files.items() for i, line in enumerate(ls)]
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")

@@ -4,19 +4,22 @@
 ``line_no``, ``line``).  A CSV record may span several lines when a quoted field holds
 a line break, so records are rebuilt before they are parsed:
 
-1. A line continues the previous record exactly when an odd number of ``"``
-   characters precede it in its file (doubled quotes inside a field count twice and
-   cancel out).  That parity is a running sum along the file.
-2. A line that starts outside quotes and is not blank (after removing U+FEFF and
-   white space) starts a record; blank lines outside quotes are skipped.  Every kept
-   line belongs to the latest record start at or before it, a running maximum.
-3. Lines are grouped by (file, record start) and joined with line feeds.
-
-Both running values are computed in chunks of lines (``operators.running``), so a
-file holding a third of all lines is spread over many tasks.  Line 1 of each file is
-its header; it binds fields to the 50 export columns by name.  A record whose field
-count differs from its header's is rejected and kept for quarantine.  Fields are
-split by Spark's CSV parser (``from_csv``) and typed with built-in casts.
+1. Only a line with an odd number of ``"`` characters opens or closes a quoted field that
+   holds a line break (doubled quotes inside a field count twice and cancel out).  In each
+   file the first such line opens, the second closes, and so on.  Each pair is the first and
+   last line of one record.
+2. Lines outside these pairs are records by themselves; blank ones (after removing U+FEFF
+   and white space) are skipped.
+3. Lines of a pair are grouped and joined with line feeds.
+
+Pairing moves file names and line numbers only.  The text of a single-line record stays in
+its task as long as the table of pairs is small enough to be broadcast.  Pairs are found in
+chunks of lines (``operators.running``) and looked up by blocks of lines, so a file holding a
+third of all lines is spread over many tasks.
+
+Line 1 of each file is its header; it binds fields to the 50 export columns by name.  A
+record whose field count differs from its header's is rejected and kept for quarantine.
+Fields are split by Spark's CSV parser (``from_csv``) and typed with built-in casts.
 """
 
 from __future__ import annotations
@@ -39,6 +42,9 @@ QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# Lines for which the multi-line records are looked up together.
+LOOKUP_BLOCK = 256
+
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -46,39 +52,43 @@ def _field_schema(n: int) -> str:
     return ", ".join(f"f{i} STRING" for i in range(n))
 
 
+def multi_line_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``file_name``, ``first`` and ``last`` line number of every record that spans several lines.
+
+    A field that is never closed makes its record run to the end of the file.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    turning = lines.where(quotes % 2 == 1).select(
+        "file_name", "line_no", chunk_of("line_no", chunk).alias("__chunk"), F.lit(1).alias("__one"))
+    numbered = chunked_running(turning, ["file_name"], "line_no", "__one", "__before",
+                               agg="sum", inclusive=False, chunk=chunk)
+    pairs = numbered.groupBy("file_name", F.floor(F.col("__before") / 2).alias("__pair")).agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count(F.lit(1)).alias("__ends"))
+    file_ends = lines.groupBy("file_name").agg(F.max("line_no").alias("__end"))
+    unclosed = pairs.where("__ends = 1").join(file_ends, "file_name").select(
+        "file_name", "first", F.col("__end").alias("last"))
+    return pairs.where("__ends = 2").select("file_name", "first", "last").unionByName(unclosed)
+
+
 def csv_records(lines: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Rebuild CSV records from text lines.
 
     Returns (file_name, line_no of the record's first line, n_lines, text), with the
     header record (line 1) included and the lines of a record joined by line feeds.
-
-    A line that starts and ends outside quotes is a whole record by itself, which is
-    what nearly every line is; such lines are passed through as they are.  The lines
-    with their quote parity are checkpointed once, so the record-start scan and the
-    grouping shuffle run only over the lines of records that span several lines, and
-    the parity is not computed again for each of them.
     """
-    base = lines.select("file_name", "line_no", "line").withColumns({
-        "__quotes": F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))),
-        "__chunk": chunk_of("line_no", chunk),
-    })
-    parity = chunked_running(base, ["file_name"], "line_no", "__quotes", "__quotes_before",
-                             agg="sum", inclusive=False, chunk=chunk)
-    in_quotes = (F.col("__quotes_before") % 2) == 1
-    blank = F.col("line").rlike(BLANK_PATTERN)
-    kept = parity.where(in_quotes | ~blank).select(
-        "file_name", "line_no", "line", "__chunk",
-        F.when(~in_quotes, F.col("line_no")).alias("__start"),
-        (~in_quotes & (((F.col("__quotes_before") + F.col("__quotes")) % 2) == 0))
-        .alias("__whole"))
+    block = min(chunk, LOOKUP_BLOCK)
+    pairs = multi_line_records(lines, chunk)
+    blocks = pairs.withColumn("__block", F.explode(F.sequence(
+        F.floor((F.col("first") - 1) / block), F.floor((F.col("last") - 1) / block)))).groupBy(
+        "file_name", "__block").agg(F.collect_list(F.struct("first", "last")).alias("__pairs"))
     ensure_checkpoint_dir(lines.sparkSession)
-    kept = kept.checkpoint(eager=True)
-    whole = kept.where("__whole").select(
+    found = join_sized(
+        lines.select("file_name", "line_no", "line", chunk_of("line_no", block).alias("__block")),
+        measure(blocks.checkpoint()), ["file_name", "__block"], null_safe=False, how="left")
+    own = F.filter("__pairs", lambda pair: F.col("line_no").between(pair["first"], pair["last"]))
+    owned = found.select("file_name", "line_no", "line", F.get(own, F.lit(0))["first"].alias("__record"))
+    whole = owned.where(F.col("__record").isNull() & ~F.col("line").rlike(BLANK_PATTERN)).select(
         "file_name", "line_no", F.lit(1).alias("n_lines"), F.col("line").alias("text"))
-    # No line of a spanning record lies between another one's first and last line,
-    # so the latest start among spanning lines alone is each line's record.
-    owned = chunked_running(kept.where(~F.col("__whole")), ["file_name"], "line_no",
-                            "__start", "__record", agg="max", inclusive=True, chunk=chunk)
     spanning = owned.where(F.col("__record").isNotNull()).groupBy(
         "file_name", F.col("__record").alias("line_no")).agg(
         F.count(F.lit(1)).cast("int").alias("n_lines"),
