@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
+
+from tillroll.llm.repeats import CONTENTS_SENT, Windows, stretch_scan
 from tillroll.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, bucket string, doc string"
@@ -54,5 +58,35 @@ def test_equals_plain_reading(spark):
             assert sorted(got, key=str) == plain(rows, window)
 
 
+def shared_passage(docs: int) -> list[tuple]:
+    """Invented texts that hold one passage, each between other words; every tenth is a copy of the one before."""
+    draw = random.Random(3)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = []
+    for doc in range(docs):
+        before, after = (" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(draw.randint(1, 12))) for _ in range(2))
+        texts.append(texts[-1] if doc % 10 == 9 else f"{before} {passage} {after}")
+    return list(enumerate(texts))
+
+
+def test_passage_of_all_documents(spark):
+    rows = shared_passage(600)
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA).repartition(3)
+    got = [(r.id, r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()]
+    assert sorted(got, key=str) == plain(rows, 13)
+
+
+def test_few_rows_of_a_shared_passage_meet_in_one_task():
+    ids, texts = zip(*shared_passage(3000))
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([0] * len(ids)), pa.array(texts)],
+                                       names=["doc", "twin", "text"])
+    met = Counter()
+    for part in stretch_scan(Windows("word", 13, 5, within=False), 64)(iter([batch])):
+        for row in part.to_pylist():
+            if not row["settled"]:
+                met.update(row["anchors"])
+    assert 1 < max(met.values()) <= CONTENTS_SENT
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0

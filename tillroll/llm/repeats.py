@@ -13,8 +13,11 @@ under equal anchors.  That gives three steps:
 3. **Merge.** The repeated windows of a text are joined into maximal spans.
 
 Occurrences travel as arrays, one row for each bucket of anchors and input batch.  Before
-that, a batch settles repeats among its own documents, so that even a passage which a
-third of the corpus holds reaches its bucket once per batch, not once per document.
+that, a batch settles repeats among its own documents.  The inside of a passage which a
+third of the corpus holds thus reaches its bucket once per batch, not once per document.  At its
+edges the text beside it differs from document to document.  A batch that sees many
+contents of an anchor already knows that they differ: it sends a few of them to the bucket,
+so that other batches learn it too, and passes the rest on to step 2.
 """
 
 from __future__ import annotations
@@ -31,9 +34,11 @@ from tillroll.llm.corpus import KEY, stored
 from tillroll.llm.textscan import (U64, WHITE_SPACE, RangeHash, byte_table, find_words, mix,
                                    releasing, text_slices, window_anchors)
 
-PACKED = ("bucket int, settled boolean, anchors array<bigint>, contents array<bigint>, "
+PACKED = ("bucket int, settled boolean, open boolean, anchors array<bigint>, contents array<bigint>, "
           "docs array<bigint>, twins array<bigint>, starts array<int>, counts array<int>")
 FOUND = "doc bigint, twin bigint, start int, count int, open boolean"
+# Different contents of one anchor that a batch sends to the anchor's bucket; at least two.
+CONTENTS_SENT = 16
 
 
 @dataclass(frozen=True)
@@ -108,8 +113,18 @@ def settle(found: Stretches, within: bool) -> tuple[Stretches, np.ndarray, np.nd
     return found, earlier, several & ~earlier
 
 
-def packed(found: Stretches, buckets: int, settled: bool) -> pa.RecordBatch:
-    """One row for each bucket with the stretches that belong there."""
+def crowded(found: Stretches) -> np.ndarray:
+    """Mask of sorted stretches beyond the first CONTENTS_SENT contents of their anchor."""
+    new_anchor = changes(found.anchor)
+    number = np.cumsum(new_anchor | changes(found.content))
+    return number - number[new_anchor][np.cumsum(new_anchor) - 1] >= CONTENTS_SENT
+
+
+def packed(found: Stretches, buckets: int, settled: bool, is_open: bool = False) -> pa.RecordBatch:
+    """One row for each bucket with the stretches that belong there.
+
+    Settled stretches need no comparison; ``is_open`` tells whether step 2 has to look at them.
+    """
     key = found.doc.astype(U64) if settled else found.anchor
     bucket = (mix(key) % U64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
@@ -123,11 +138,11 @@ def packed(found: Stretches, buckets: int, settled: bool) -> pa.RecordBatch:
                                         pa.array((values if used else values[:0]).view(kind)))
 
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket[begin]), pa.array(np.full(len(begin), settled)),
+        [pa.array(bucket[begin]), pa.array(np.full(len(begin), settled)), pa.array(np.full(len(begin), is_open)),
          lists(found.anchor, np.int64, not settled), lists(found.content, np.int64, not settled),
          lists(found.doc, np.int64), lists(found.twin, np.int64),
          lists(found.start, np.int32), lists(found.count, np.int32)],
-        names=["bucket", "settled", "anchors", "contents", "docs", "twins", "starts", "counts"])
+        names=["bucket", "settled", "open", "anchors", "contents", "docs", "twins", "starts", "counts"])
 
 
 def unpacked(table: pa.Table) -> Stretches:
@@ -159,8 +174,12 @@ def send(parts: list[Stretches], buckets: int, within: bool) -> Iterator[pa.Reco
     found, earlier, _ = settle(Stretches.joined(parts), within)
     if earlier.any():
         yield packed(joined_neighbours(found[earlier]), buckets, True)
-    if not earlier.all():
-        yield packed(found[~earlier], buckets, False)
+    new = found[~earlier]
+    known = crowded(new)
+    if known.any():
+        yield packed(joined_neighbours(new[known]), buckets, True, is_open=True)
+    if not known.all():
+        yield packed(new[~known], buckets, False)
 
 
 def stretch_scan(rule: Windows, buckets: int) -> Callable:
@@ -225,11 +244,11 @@ def bucket_task(within: bool) -> Callable:
     """Task: compare all stretches of a bucket; returns repeated and open ones."""
 
     def compare(table: pa.Table) -> pa.Table:
-        mask = table["settled"]
-        ready = unpacked(table.filter(mask))
-        found, earlier, unsure = settle(unpacked(table.filter(pa.compute.invert(mask))), within)
-        out = Stretches.joined([ready, joined_neighbours(found[earlier]), found[unsure]])
-        is_open = np.arange(len(out.doc)) >= len(out.doc) - int(unsure.sum())
+        settled, left_open = table["settled"], unpacked(table.filter(table["open"]))
+        ready = unpacked(table.filter(pa.compute.and_not(settled, table["open"])))
+        found, earlier, unsure = settle(unpacked(table.filter(pa.compute.invert(settled))), within)
+        out = Stretches.joined([ready, joined_neighbours(found[earlier]), found[unsure], left_open])
+        is_open = np.arange(len(out.doc)) >= len(out.doc) - int(unsure.sum()) - len(left_open.doc)
         return pa.table([out.doc, out.twin, out.start, out.count, is_open],
                         names=["doc", "twin", "start", "count", "open"])
 
