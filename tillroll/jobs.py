@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_mdy
 from tillroll.functions.measures import money_sum
+from tillroll.operators.joins import join_sized, measure
 from tillroll.operators.numbering import number_rows
 from tillroll.plans import conform, history, reconcile
 from tillroll.plans.audits import staging_latest_records
@@ -308,9 +309,12 @@ def merge_redelivered(staging: DataFrame, typed: DataFrame, lines: DataFrame, ma
     A landed file replaces all staged rows of the same file name; new files are
     appended.  Landed dates are written back as M/d/yyyy text so that the merged table
     keeps the staging schema.
+
+    The names of the landed files are measured, so that staged rows are only shuffled when the
+    names are too many to be broadcast.
     """
-    landed_files = lines.select(F.col("file_name").alias("source_file")).distinct()
-    kept = staging.join(landed_files, "source_file", "left_anti").select(*staging.columns)
+    landed_files = measure(lines.select(F.col("file_name").alias("source_file")).distinct())
+    kept = join_sized(staging, landed_files, ["source_file"], null_safe=False, how="left_anti").select(*staging.columns)
     landed = landed_with_arrival(typed, manifest)
     as_text = {c: F.date_format(c, "M/d/yyyy") for c in
                ("sale_date", "product_release_date", "product_expiry_date")}
