@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from tillroll import catalog, jobs
+from tillroll.plans import audits
+from tillroll.schema import staging_schema
 from tillroll.sources.staging import parse_dates
 
 
@@ -10,6 +16,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _records(spark, rows):
+    """Staging rows made up for the test; columns not given are NULL."""
+    schema = staging_schema()
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows], schema)
+
+
 def test_merging_landed_files_does_not_shuffle_staged_rows(spark, odd):
     staging = catalog.staging(spark, odd)
     name = staging.first()["source_file"]
@@ -19,3 +31,23 @@ def test_merging_landed_files_does_not_shuffle_staged_rows(spark, odd):
     merged = jobs.merge_redelivered(staging, typed, lines, catalog.landing_files(spark, odd))
     assert "SortMergeJoin" not in _plan(merged)
     assert merged.count() == staging.where(staging.source_file != name).count() > 0
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_only_repeated_identities_are_compared(spark, limit):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [{"id": n, "source_file": file, "received_at": at, "store_name": store} for n, file, at, store in [
+        (1, "a", early, "single"), (1, "b", early, "other file"),
+        (2, "a", late, "resent"), (2, "a", early, "old"), (2, "a", late, "tie"),
+        (3, "a", early, "copy"), (3, "a", early, "copy"),
+        (None, "a", early, "x"), (None, "a", early, "x"), (None, "a", early, "y")]]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        latest = audits.staging_latest_records(_records(spark, rows))
+        kept = sorted((r["id"] or 0, r["source_file"], r["store_name"]) for r in latest.collect())
+        assert ("LeftAnti" in _plan(latest)) == (limit != "-1")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [(0, "a", "x"), (0, "a", "y"), (1, "a", "single"), (1, "b", "other file"),
+                    (2, "a", "resent"), (3, "a", "copy")]

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mean
+from tillroll.operators.joins import join_sized, measure
 from tillroll.plans.common import sql_date, sql_mean
 from tillroll.plans.star import Star, product_attrs_parsed
 from tillroll.schema import (CUSTOMER_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGING_COLUMNS,
                              STORE_ATTRS, SUPPLIER_ATTRS)
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _versions(staging: DataFrame, entity: str, id_src: str, attrs: list[Column],
@@ -90,24 +92,41 @@ def record_duplicate_audit(staging: DataFrame) -> DataFrame:
         "latest_received_at")
 
 
-def staging_latest_records(staging: DataFrame) -> DataFrame:
-    """One current row per record identity: the latest received, least on ties.
+def _latest_of(records: DataFrame, cols: list[str]) -> DataFrame:
+    """The latest received row of each identity, least on ties.
 
-    For identities with an id this is one aggregate, the minimum of
-    (negated arrival time, all columns in table order) per identity: structs compare
-    field by field with NULL first and strings in binary order.  The minimum combines
-    partially in every task, so an identity repeated on a third of all rows still
-    spreads over all tasks.  Rows without an id are kept once per distinct row.
+    One aggregate, the minimum of (negated arrival time, all columns in table order) per
+    identity: structs compare field by field with NULL first and strings in binary order.
+    The minimum combines partially in every task, so an identity repeated on a third of all
+    rows still spreads over all tasks.
     """
-    cols = [c for c in STAGING_COLUMNS if c in staging.columns]
     order_key = F.struct(
         (-F.unix_micros("received_at")).alias("__neg_received"),
         *[F.col(c) for c in cols])
-    keyed = staging.where(F.col("id").isNotNull()).groupBy("source_file", "id").agg(
-        F.min(order_key).alias("__best"))
-    latest = keyed.select(*[F.col("__best")[c].alias(c) for c in cols])
+    best = records.groupBy("source_file", "id").agg(F.min(order_key).alias("__best"))
+    return best.select(*[F.col("__best")[c].alias(c) for c in cols])
+
+
+def staging_latest_records(staging: DataFrame) -> DataFrame:
+    """One current row per record identity: the latest received, least on ties.
+
+    Most identities have a single row, which is current as it is.  Hashes of the identities are
+    counted first, and only rows whose hash repeats are sorted and compared; two identities that
+    share a hash are still compared apart.  When the repeated hashes are too many to be broadcast,
+    all rows are compared.  Rows without an id are kept once per distinct row.
+    """
+    cols = [c for c in STAGING_COLUMNS if c in staging.columns]
     without_id = staging.where(F.col("id").isNull()).select(*cols).distinct()
-    return latest.unionByName(without_id)
+    with_id = staging.where(F.col("id").isNotNull())
+    hashed = with_id.withColumn("__identity", F.xxhash64("source_file", "id"))
+    ensure_checkpoint_dir(staging.sparkSession)
+    repeated = measure(hashed.groupBy("__identity").agg(F.count(F.lit(1)).alias("__rows")).where(
+        "__rows > 1").select("__identity").checkpoint())
+    if not repeated.fits_broadcast():
+        return _latest_of(with_id, cols).unionByName(without_id)
+    single = join_sized(hashed, repeated, ["__identity"], null_safe=False, how="left_anti").select(*cols)
+    several = join_sized(hashed, repeated, ["__identity"], null_safe=False, how="left_semi")
+    return single.unionByName(_latest_of(several, cols)).unionByName(without_id)
 
 
 def summary_stats(star: Star) -> DataFrame:
