@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tillroll import catalog, jobs
-from tillroll.plans import audits
+from tillroll.plans import audits, subtotals
 from tillroll.schema import staging_schema
 from tillroll.sources.staging import parse_dates
 
@@ -51,3 +51,9 @@ def test_only_repeated_identities_are_compared(spark, limit):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert kept == [(0, "a", "x"), (0, "a", "y"), (1, "a", "single"), (1, "b", "other file"),
                     (2, "a", "resent"), (3, "a", "copy")]
+
+
+def test_each_subtotal_is_grouped_apart(spark, odd):
+    found = subtotals.revenue_subtotals(catalog.staging(spark, odd))
+    assert "Generate" not in _plan(found)
+    assert found.select(*subtotals.FLAGS).distinct().count() == 8
