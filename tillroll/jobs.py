@@ -23,7 +23,7 @@ from tillroll.plans import conform, history, reconcile
 from tillroll.plans.audits import staging_latest_records
 from tillroll.plans.publish import (COLUMNAR, DOCUMENTS, GRAPH_NODES, KEY_VALUE, REPORTS,
                                     WIDE_COLUMN, Publication, distinct_report_queries)
-from tillroll.plans.star import Star
+from tillroll.plans.star import SALES_VIEWS, Star
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sinks.databases import (document_sink, duplicate_key_rows, graph_node_sink,
                                       kv_records)
@@ -131,6 +131,18 @@ def build_star(staging: DataFrame, root: str, link: str = "exact") -> tuple[Star
     return Star.from_tables(stored, link=link), counts
 
 
+def store_sales_views(star: Star, root: str) -> Star:
+    """Join a stored star's sales to products and customers once, for all reports made from it.
+
+    The joined rows are written to ``root/sales_views``.  Rows of one product or customer version end up
+    together when both sides are large, so each report sums them up before it shuffles anything.
+    """
+    paths = {name: table_path(posixpath.join(root, "sales_views"), name) for name in SALES_VIEWS}
+    for name, path in paths.items():
+        getattr(star, name)().write.mode("overwrite").parquet(path)
+    return star.with_views({name: _spark_of(star).read.parquet(path) for name, path in paths.items()})
+
+
 def build_history_star(staging: DataFrame, root: str) -> DataFrame:
     """Write dated product and customer versions and the sales linked to them; returns the sales."""
     spark = staging.sparkSession
@@ -248,6 +260,7 @@ def full_refresh(staging: DataFrame, star_root: str, targets: Targets) -> DataFr
     refused for repeated keys.
     """
     star, star_counts = build_star(staging, star_root)
+    star = store_sales_views(star, star_root)
     parts = [star_counts.select(F.lit("star").alias("target"),
                                 F.col("table_name").alias("published_name"), "row_count")]
     col = publish_columnar(star, targets.columnar)

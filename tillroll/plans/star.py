@@ -15,7 +15,8 @@ When the star is built straight from staging records in exact mode, a sale's own
 dimension values sit in its staging row, so product, customer and time views are
 plain projections of those rows and need no join at all; only store and supplier
 numbers are attached, through a broadcast of the measured dimension.  A star read back
-from storage rebuilds the same views by joining on the version keys.
+from storage rebuilds the same views by joining on the version keys; when many reports
+share it, the joined views can be stored beside its tables (``SALES_VIEWS``).
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ VERSION_COLUMNS = {
     "product": "product_version",
 }
 
+# Views of sales with their dimension's attributes that a stored star can keep ready for reports.
+SALES_VIEWS = ("product_sales", "customer_sales")
+
 
 def version_key(attrs: list[str | Column]) -> Column:
     """64-bit hash of attribute values with their NULL flags.
@@ -226,6 +230,10 @@ class Star:
     def contract_fact(self) -> DataFrame:
         return self.fact_sales.select(*FACT_COLUMNS)
 
+    def with_views(self, views: dict[str, DataFrame]) -> Star:
+        """This stored star with some of its ``SALES_VIEWS`` read from storage instead of joined for each report."""
+        return Star.from_tables({**self._tables, **views}, link=self.link)
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customers": self.dim_customers,
@@ -256,7 +264,8 @@ class Star:
             return self.staging.where(F.col("sale_product_id").isNotNull()).select(
                 F.col("sale_product_id").alias("product_id"), *product_attrs_parsed(),
                 "sale_quantity", "sale_total_price", *SUPPLIER_ATTRS)
-        return self._fact_join(self.dim_products, "product", "product_id")
+        return self._stored_or("product_sales", lambda: self._fact_join(self.dim_products, "product", "product_id").select(
+            "product_id", *PRODUCT_ATTRS, "supplier_id", "sale_quantity", "sale_total_price"))
 
     def customer_sales(self) -> DataFrame:
         """Sales with a customer id, each with its customer's attributes."""
@@ -264,7 +273,8 @@ class Star:
             return self.staging.where(F.col("sale_customer_id").isNotNull()).select(
                 F.col("sale_customer_id").alias("customer_id"), *CUSTOMER_ATTRS,
                 "sale_quantity", "sale_total_price")
-        return self._fact_join(self.dim_customers, "customer", "customer_id")
+        return self._stored_or("customer_sales", lambda: self._fact_join(self.dim_customers, "customer", "customer_id").select(
+            "customer_id", *CUSTOMER_ATTRS, "sale_quantity", "sale_total_price"))
 
     def time_sales(self) -> DataFrame:
         """Sales with a valid date, with its year and month (the calendar join, folded)."""
@@ -316,13 +326,8 @@ class Star:
         if self._projected():
             sales = self.supplier_sales().where(F.col("sale_product_id").isNotNull())
             return sales.withColumnRenamed("sale_product_id", "product_id")
-        fact = self.fact_sales.where(F.col("product_id").isNotNull())
-        keys = ["product_id"] + (["product_version"] if self.link == "exact" else [])
-        fact = fact.select("supplier_id", *keys, "sale_total_price")
-        prices = self.dim_products.where(F.col("product_id").isNotNull()).select(
-            *keys, "product_price")
-        with_price = fact.join(prices, keys)
-        return self._join_numbered(with_price, self.suppliers, "supplier_id")
+        sales = self.product_sales().select("supplier_id", "product_id", "product_price", "sale_total_price")
+        return self._join_numbered(sales, self.suppliers, "supplier_id")
 
     @staticmethod
     def _join_numbered(fact: DataFrame, dim: SizedTable, id_col: str) -> DataFrame:
