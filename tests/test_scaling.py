@@ -8,6 +8,7 @@ import pytest
 
 from tillroll import catalog, jobs
 from tillroll.plans import audits, subtotals
+from tillroll.plans.star import Star
 from tillroll.schema import staging_schema
 from tillroll.sources.staging import parse_dates
 
@@ -57,3 +58,9 @@ def test_each_subtotal_is_grouped_apart(spark, odd):
     found = subtotals.revenue_subtotals(catalog.staging(spark, odd))
     assert "Generate" not in _plan(found)
     assert found.select(*subtotals.FLAGS).distinct().count() == 8
+
+
+def test_stores_and_suppliers_are_looked_up_without_their_text(spark, odd):
+    joins = [line for line in _plan(Star.from_staging(catalog.staging(spark, odd)).fact_sales).splitlines() if "Join" in line]
+    assert len(joins) >= 2
+    assert not any("store_name" in line or "supplier_name" in line for line in joins)

@@ -110,6 +110,16 @@ def numbered_dimension(staging: DataFrame, attrs: list[str], id_col: str) -> Siz
     return SizedTable(numbered.select(*attrs, F.col(id_col).cast("int").alias(id_col)), rows, nbytes)
 
 
+def _numbers_by_hash(dim: SizedTable, attrs: list[str], entity: str) -> SizedTable:
+    """Numbers of a dimension by two independent 64-bit hashes of its attributes."""
+    numbers = dim.df.select(*_number_hashes(attrs, entity), f"{entity}_id")
+    return SizedTable(numbers, dim.rows, dim.rows * 8 * len(numbers.columns))
+
+
+def _number_hashes(attrs: list[str], entity: str) -> list[Column]:
+    return [version_key(attrs).alias(f"{entity}_version"), version_key([F.lit(entity), *attrs]).alias(f"__{entity}_check")]
+
+
 class Star:
     """The star tables and the subject views the reports are written against."""
 
@@ -198,29 +208,26 @@ class Star:
         stored = self._stored("fact_sales")
         if stored is not None:
             return stored
-        s = self.staging
+        sale = [F.col("id"), F.col("sale_customer_id").alias("customer_id"), F.col("sale_seller_id").alias("seller_id"),
+                F.col("sale_product_id").alias("product_id"), parse_mdy("sale_date").alias("sale_date"),
+                F.col("sale_quantity"), F.col("sale_total_price")]
         if self.link == "exact":
-            linked = join_sized(s, self.stores, STORE_ATTRS, null_safe=True)
-            linked = join_sized(linked, self.suppliers, SUPPLIER_ATTRS, null_safe=True)
-            extra = [version_key(CUSTOMER_ATTRS).alias("customer_version"),
-                     version_key(SELLER_ATTRS).alias("seller_version"),
-                     version_key(product_attrs_parsed()).alias("product_version"),
-                     version_key(STORE_ATTRS).alias("store_version"),
-                     version_key(SUPPLIER_ATTRS).alias("supplier_version")]
+            # Attributes become hashes before the joins, so no text is looked up or shuffled.
+            linked = self.staging.select(
+                *sale, version_key(CUSTOMER_ATTRS).alias("customer_version"),
+                version_key(SELLER_ATTRS).alias("seller_version"),
+                version_key(product_attrs_parsed()).alias("product_version"),
+                *_number_hashes(STORE_ATTRS, "store"), *_number_hashes(SUPPLIER_ATTRS, "supplier"))
+            for entity, dim, attrs in (("store", self.stores, STORE_ATTRS), ("supplier", self.suppliers, SUPPLIER_ATTRS)):
+                linked = join_sized(linked, _numbers_by_hash(dim, attrs, entity),
+                                    [f"{entity}_version", f"__{entity}_check"], null_safe=False)
+            extra = ["customer_version", "seller_version", "product_version", "store_version", "supplier_version"]
         else:
-            linked = join_sized(s, self._by_name(self.stores, "store"), ["store_name"],
-                                null_safe=False)
-            linked = join_sized(linked, self._by_name(self.suppliers, "supplier"),
-                                ["supplier_name"], null_safe=False)
+            linked = self.staging.select(*sale, "store_name", "supplier_name")
+            linked = join_sized(linked, self._by_name(self.stores, "store"), ["store_name"], null_safe=False)
+            linked = join_sized(linked, self._by_name(self.suppliers, "supplier"), ["supplier_name"], null_safe=False)
             extra = []
-        return linked.select(
-            "id",
-            F.col("sale_customer_id").alias("customer_id"),
-            F.col("sale_seller_id").alias("seller_id"),
-            F.col("sale_product_id").alias("product_id"),
-            "store_id", "supplier_id",
-            parse_mdy("sale_date").alias("sale_date"),
-            "sale_quantity", "sale_total_price", *extra)
+        return linked.select(*FACT_COLUMNS, *extra)
 
     @staticmethod
     def _by_name(dim: SizedTable, entity: str) -> SizedTable:
