@@ -64,3 +64,7 @@ def test_stores_and_suppliers_are_looked_up_without_their_text(spark, odd):
     joins = [line for line in _plan(Star.from_staging(catalog.staging(spark, odd)).fact_sales).splitlines() if "Join" in line]
     assert len(joins) >= 2
     assert not any("store_name" in line or "supplier_name" in line for line in joins)
+
+
+def test_settling_records_reads_them_twice(spark, odd):
+    assert _plan(audits.staging_latest_records(catalog.staging(spark, odd))).count("FileScan") == 2

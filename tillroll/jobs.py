@@ -99,13 +99,11 @@ def ingest_landed(spark: SparkSession, lines: DataFrame, root: str) -> IngestRes
 def conform_staging(staging: DataFrame, root: str) -> DataFrame:
     """Write the current staging records in one form for reporting under ``root``; returns them reread.
 
-    Settled and tidied records are stored first, because spellings are counted over all of them
-    before any can be changed.
+    Spellings are counted over all settled records before any can be changed.  That first pass reads
+    few columns of most records, which costs less than storing all of them in between.
     """
     spark = staging.sparkSession
-    tidied_path = posixpath.join(root, "tidied_records")
-    conform.tidy_records(staging_latest_records(staging)).write.parquet(tidied_path)
-    tidied = spark.read.parquet(tidied_path)
+    tidied = conform.tidy_records(staging_latest_records(staging))
     ensure_checkpoint_dir(spark)
     changes = conform.spelling_changes(tidied, conform.SPELLED_COLUMNS).checkpoint()
     conform.unify_spelling(tidied, changes).write.parquet(table_path(root, "sale_records"))

@@ -93,7 +93,7 @@ def record_duplicate_audit(staging: DataFrame) -> DataFrame:
 
 
 def _latest_of(records: DataFrame, cols: list[str]) -> DataFrame:
-    """The latest received row of each identity, least on ties.
+    """The latest received row of each identity, least on ties; without an id, each distinct row.
 
     One aggregate, the minimum of (negated arrival time, all columns in table order) per
     identity: structs compare field by field with NULL first and strings in binary order.
@@ -103,7 +103,8 @@ def _latest_of(records: DataFrame, cols: list[str]) -> DataFrame:
     order_key = F.struct(
         (-F.unix_micros("received_at")).alias("__neg_received"),
         *[F.col(c) for c in cols])
-    best = records.groupBy("source_file", "id").agg(F.min(order_key).alias("__best"))
+    own_row = F.when(F.col("id").isNull(), F.struct(*[F.col(c) for c in cols])).alias("__row")
+    best = records.groupBy("source_file", "id", own_row).agg(F.min(order_key).alias("__best"))
     return best.select(*[F.col("__best")[c].alias(c) for c in cols])
 
 
@@ -116,17 +117,15 @@ def staging_latest_records(staging: DataFrame) -> DataFrame:
     all rows are compared.  Rows without an id are kept once per distinct row.
     """
     cols = [c for c in STAGING_COLUMNS if c in staging.columns]
-    without_id = staging.where(F.col("id").isNull()).select(*cols).distinct()
-    with_id = staging.where(F.col("id").isNotNull())
-    hashed = with_id.withColumn("__identity", F.xxhash64("source_file", "id"))
+    hashed = staging.withColumn("__identity", F.xxhash64("source_file", "id"))
     ensure_checkpoint_dir(staging.sparkSession)
     repeated = measure(hashed.groupBy("__identity").agg(F.count(F.lit(1)).alias("__rows")).where(
         "__rows > 1").select("__identity").checkpoint())
     if not repeated.fits_broadcast():
-        return _latest_of(with_id, cols).unionByName(without_id)
+        return _latest_of(staging, cols)
     single = join_sized(hashed, repeated, ["__identity"], null_safe=False, how="left_anti").select(*cols)
     several = join_sized(hashed, repeated, ["__identity"], null_safe=False, how="left_semi")
-    return single.unionByName(_latest_of(several, cols)).unionByName(without_id)
+    return single.unionByName(_latest_of(several, cols))
 
 
 def summary_stats(star: Star) -> DataFrame:
